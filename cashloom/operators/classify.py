@@ -115,7 +115,7 @@ def with_inflow_labels(flagged: DataFrame, spend_categories: DataFrame) -> DataF
     marked = spend_categories.withColumn("is_spend_category", F.lit(True))
     joined = flagged.join(marked, [*SNAPSHOT_KEY, "category"], "left")
     rule = first_income_rule(F.col("income_rules"), F.col("statement"), F.col("merchant"))
-    inflow = F.col("amount") > 0
+    inflow = F.coalesce(F.col("amount") > 0, F.lit(False))
     flow = (
         F.when(~inflow, F.lit(None).cast("string"))
         .when(rule.isNotNull(), "income")
@@ -144,6 +144,7 @@ def assign_flows(labelled: DataFrame) -> DataFrame:
     return (
         labelled.withColumn("flow", flow)
         .withColumn("spend", F.when(F.col("flow").isin(*SPEND_FLOWS), -amount))
+        .withColumn("income_source", F.when(F.col("flow") == "income", F.col("income_source")))
         .withColumn("month", month_key("txn_ts"))
     )
 
