@@ -33,6 +33,18 @@ DATE_FORMATS = (
 
 _DATETIME_RE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
 
+# Digit shape of each date-only format: a cheap test that keeps the parser
+# (which throws on every mismatch) away from text it cannot read.
+_SHAPES = {
+    "yyyy-M-d": r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$",
+    "M/d/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+    "M/d/yy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}$",
+    "d/M/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+    "yyyy/M/d": r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$",
+    "MMM d, yyyy": r"^[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}$",
+    "MMMM d, yyyy": r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$",
+}
+
 
 def _date_with_time(t: Column) -> Column:
     part = [F.regexp_extract(t, _DATETIME_RE, i).try_cast("int") for i in range(1, 7)]
@@ -42,7 +54,7 @@ def _date_with_time(t: Column) -> Column:
 def _attempt(t: Column, fmt: str) -> Column:
     if "H" in fmt:
         return _date_with_time(t)
-    return F.try_to_date(t, fmt).cast("timestamp_ntz")
+    return F.when(t.rlike(_SHAPES[fmt]), F.try_to_date(t, fmt).cast("timestamp_ntz"))
 
 
 def parse_txn_date(text: Column | str) -> Column:
