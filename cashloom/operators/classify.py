@@ -149,17 +149,58 @@ def assign_flows(labelled: DataFrame) -> DataFrame:
     )
 
 
+CORRECTION_PROFILE = [
+    "household_id",
+    "tracked_accounts",
+    "include_years",
+    "override_rules",
+    "always_transfer",
+    "card_keywords",
+    "transfer_merchants",
+    "statement_keywords",
+]
+LABEL_PROFILE = ["household_id", "income_rules", "inflow_transfer"]
+
+
+def correct_lines(deduped: DataFrame, profiles: DataFrame) -> DataFrame:
+    """First pass: in-scope lines with ``original_category``, corrected ``category`` and ``is_transfer``.
+
+    One join with the scope, override and transfer parts of the profile; the
+    rule arrays are dropped again so the stored result stays narrow.
+    """
+    rows = scope_filter(attach_profiles(deduped, profiles.select(*CORRECTION_PROFILE)))
+    rows = with_transfer_flag(category_overrides(rows))
+    return rows.select(*deduped.columns, "original_category", "is_transfer")
+
+
+def label_lines(corrected: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Second pass: flows of the corrected lines.
+
+    The spending categories are aggregated from the corrected lines, and only
+    inflows are joined with the income part of the profile and with those
+    categories; outflows and ignored lines pass straight through.
+    """
+    cats = expense_categories(corrected)
+    is_inflow = F.coalesce(F.col("amount") > 0, F.lit(False))
+    inflows = attach_profiles(corrected.where(is_inflow), profiles.select(*LABEL_PROFILE))
+    labelled = with_inflow_labels(inflows, cats).drop(*LABEL_PROFILE[1:])
+    rest = corrected.where(~is_inflow).select(
+        "*",
+        F.lit(None).cast("string").alias("inflow_flow"),
+        F.lit(None).cast("string").alias("income_source"),
+        F.lit(None).cast("bigint").alias("rule_id"),
+    )
+    both = labelled.unionByName(rest)
+    return assign_flows(both).select(*LEDGER_COLUMNS, "original_category", "is_transfer", "rule_id")
+
+
 def classify(deduped: DataFrame, profiles: DataFrame) -> DataFrame:
     """The classified ledger with audit columns, from de-duplicated snapshot lines.
 
     Extra columns beyond ``LEDGER_COLUMNS``: ``original_category``,
     ``is_transfer`` and ``rule_id``, so audits read the same stored table.
     """
-    scoped = scope_filter(attach_profiles(deduped, profiles))
-    overridden = category_overrides(scoped)
-    flagged = with_transfer_flag(overridden)
-    labelled = with_inflow_labels(flagged, expense_categories(overridden))
-    return assign_flows(labelled).select(*LEDGER_COLUMNS, "original_category", "is_transfer", "rule_id")
+    return label_lines(correct_lines(deduped, profiles), profiles)
 
 
 def scoped_with_profiles(deduped: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -176,6 +217,8 @@ __all__ = [
     "attach_profiles",
     "category_overrides",
     "classify",
+    "correct_lines",
+    "label_lines",
     "expense_categories",
     "override_hits",
     "scope_filter",

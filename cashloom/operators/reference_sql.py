@@ -110,6 +110,10 @@ FLOW_CUBE = over_ledger("""
     CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) AS amount, CAST(sum(spend) AS DECIMAL(18,2)) AS spend
   FROM ledger GROUP BY household_id, month, flow, category, income_source
 """)
+MERCHANT_CUBE = over_ledger(f"""
+  SELECT household_id, month, merchant, CAST(sum(spend) AS DECIMAL(18,2)) AS total
+  FROM ledger WHERE {SPEND} AND merchant IS NOT NULL GROUP BY household_id, month, merchant
+""")
 LEDGER_RECONCILIATION = over_ledger("""
   SELECT household_id, month, count(*) AS rows,
     CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) AS amount_total,
@@ -240,6 +244,7 @@ REFERENCE_SQL = {
     "completed_months": COMPLETED_MONTHS,
     "monthly_net": MONTHLY_NET,
     "flow_cube": FLOW_CUBE,
+    "merchant_cube": MERCHANT_CUBE,
     "ledger_reconciliation": LEDGER_RECONCILIATION,
     "category_domain": CATEGORY_DOMAIN,
     "top_merchants": TOP_MERCHANTS,

@@ -44,7 +44,7 @@ def merchant_cube(ledger: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     return (
         ledger.where(F.col("flow").isin(*SPEND_FLOWS) & F.col("merchant").isNotNull())
         .groupBy(*keys, "month", "merchant")
-        .agg(F.sum("spend").alias("total"))
+        .agg(F.sum("spend").cast(MONEY).alias("total"))
     )
 
 

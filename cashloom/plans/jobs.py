@@ -207,6 +207,11 @@ def flow_cube(spark: SparkSession, folder: str) -> DataFrame:
     return _plan(spark, folder).cube
 
 
+def merchant_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Net spend per household, month and merchant (exact merchant text)."""
+    return _plan(spark, folder).merchants
+
+
 def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return quality.ledger_reconciliation(_plan(spark, folder).ledger)
 

@@ -5,6 +5,7 @@ dedup, scope, overrides, transfers, inflow labels) and stores the intermediate
 results every report reads:
 
 * ``deduped``: the de-duplicated lines of each household's snapshot,
+* ``corrected``: in-scope lines after overrides and transfer detection,
 * ``ledger``: the classified ledger, partitioned by month,
 * ``cube``: the (household, month, flow, category, income source) pre-aggregate.
 
@@ -22,7 +23,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashloom.operators.classify import classify
+from cashloom.operators.classify import correct_lines, label_lines
 from cashloom.operators.dedup import dedup_first
 from cashloom.operators.ingest import type_lines
 from cashloom.operators.profiles import household_profiles
@@ -88,10 +89,15 @@ class LedgerPlan:
     def deduped(self) -> DataFrame:
         return self.store(dedup_first(self.snapshot_lines), "deduped")
 
+    @cached_property
+    def corrected(self) -> DataFrame:
+        """In-scope lines with corrected categories and transfer flags."""
+        return self.store(correct_lines(self.deduped, self.profiles), "corrected")
+
     @cached_property
     def ledger(self) -> DataFrame:
         """Classified ledger (``LEDGER_COLUMNS`` plus audit columns), partitioned by month."""
-        return self.store(classify(self.deduped, self.profiles), "classified_ledger", partition_by="month")
+        return self.store(label_lines(self.corrected, self.profiles), "classified_ledger", partition_by="month")
 
     @cached_property
     def cube(self) -> DataFrame:
