@@ -36,17 +36,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only a local-mode session without the setting gets a fresh private folder;
     on a cluster the setting must name storage every executor can reach.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a shared folder before running cashloom jobs")
         root = tempfile.mkdtemp(prefix="cashloom-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
 

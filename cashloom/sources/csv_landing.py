@@ -16,6 +16,9 @@ real exports:
 
 from __future__ import annotations
 
+import os
+from urllib.parse import urlparse
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,18 +40,24 @@ MAX_COLUMNS = 32
 def _relative(path: Column, root_path: str) -> Column:
     """The part of a listed file URI below the root folder, URL-decoded."""
     start = F.instr(path, root_path) + F.lit(len(root_path))
-    return F.url_decode(F.substr(path, start))
+    return _decode(F.substr(path, start))
+
+
+def _decode(uri: Column) -> Column:
+    """Percent-decoding that keeps a literal plus sign."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-def _root_path(spark: SparkSession, root: str) -> str:
-    p = spark._jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.makeQualified(p).toUri().getRawPath().rstrip("/") + "/"
+def _root_path(root: str) -> str:
+    """The path part of the root folder (no scheme or host), ending in a slash."""
+    parsed = urlparse(root)
+    path = parsed.path if parsed.scheme else os.path.abspath(root)
+    return path.rstrip("/") + "/"
 
 
 def _plain_uri(uri: Column) -> Column:
     """A file URI without percent-encoding or a doubled scheme slash, for matching listings."""
-    return F.regexp_replace(F.url_decode(uri), "^([a-z]+):/+", "$1:/")
+    return F.regexp_replace(_decode(uri), "^([a-z]+):/+", "$1:/")
 
 
 def export_id(path: Column, modified: Column) -> Column:
@@ -60,7 +69,7 @@ def read_landing(
     spark: SparkSession, root: str, landing_root: str = "/landing", max_columns: int = MAX_COLUMNS
 ) -> tuple[DataFrame, DataFrame]:
     """(export_files, export_lines) for every file under ``root``."""
-    root_path = _root_path(spark, root)
+    root_path = _root_path(root)
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")

@@ -3,7 +3,7 @@
 Each micro-batch types its lines (``cashloom.operators.ingest``), drops
 verbatim repeats, skips exports already written by an earlier batch (a file
 delivered twice) and writes the batch into its own folder of the typed table
-and the quarantine, partitioned by month.  Progress lives in the stream
+(partitioned by month), the quarantine and the seen-exports table.  Progress lives in the stream
 checkpoint; a batch replayed after a failure overwrites its own folder and
 compares only with earlier batches, so a restart neither loses nor repeats a
 file.
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cashloom.operators.ingest import RAW_COLUMNS, TYPED_COLUMNS, quarantine, typed_columns
+from cashloom.sources.stored import read_or_empty
 from cashloom.streaming.landing import batch_folder, landed_stream
 
 TYPED_SCHEMA = (
@@ -27,29 +28,34 @@ TYPED_SCHEMA = (
 )
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
-    fs_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(fs_path)
+SEEN_SCHEMA = "export_id bigint, batch bigint"
 
 
 def typed_table(spark: SparkSession, typed_dir: str) -> DataFrame:
     """The typed table written so far, with the ingest columns."""
-    if not _has_data(spark, typed_dir):
-        return spark.createDataFrame([], TYPED_SCHEMA).select(*TYPED_COLUMNS)
-    return spark.read.schema(TYPED_SCHEMA).parquet(typed_dir).select(*TYPED_COLUMNS)
+    return read_or_empty(spark, typed_dir, TYPED_SCHEMA).select(*TYPED_COLUMNS)
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, typed_dir: str, quarantine_dir: str) -> None:
+def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Types one micro-batch into its own folders of the typed, quarantine and seen-exports tables.
+
+    The seen-exports table holds one row per export, so skipping re-delivered
+    files reads export ids, not the typed lines written so far.
+    """
     spark = batch.sparkSession
-    typed = batch.where(F.col("line_no").isNotNull()).distinct().select(*typed_columns(), *[F.col(c).alias(f"raw_{c}") for c in RAW_COLUMNS])
-    if _has_data(spark, typed_dir):
-        seen = spark.read.schema(TYPED_SCHEMA).parquet(typed_dir).where(F.col("batch") < batch_id)
-        typed = typed.join(seen.select("export_id").distinct(), "export_id", "left_anti")
+    typed_dir, quarantine_dir, seen_dir = (os.path.join(out_dir, d) for d in ("typed", "quarantine", "exports"))
+    rows = batch.where(F.col("line_no").isNotNull()).distinct()
+    typed = rows.select(*typed_columns(), *[F.col(c).alias(f"raw_{c}") for c in RAW_COLUMNS])
+    seen = read_or_empty(spark, seen_dir, SEEN_SCHEMA).where(F.col("batch") < batch_id).select("export_id")
+    typed = typed.join(seen, "export_id", "left_anti").persist()
     typed.select(*TYPED_COLUMNS).write.mode("overwrite").partitionBy("month").parquet(
         batch_folder(typed_dir, batch_id)
     )
     quarantine(typed).write.mode("overwrite").parquet(batch_folder(quarantine_dir, batch_id))
+    batch.select("export_id").distinct().join(seen, "export_id", "left_anti").write.mode("overwrite").parquet(
+        batch_folder(seen_dir, batch_id)
+    )
+    typed.unpersist()
 
 
 def start_ingest(
@@ -60,11 +66,10 @@ def start_ingest(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Starts the ingest stream; ``out_dir`` receives ``typed`` and ``quarantine``."""
-    typed_dir, quarantine_dir = os.path.join(out_dir, "typed"), os.path.join(out_dir, "quarantine")
+    """Starts the ingest stream; ``out_dir`` receives ``typed``, ``quarantine`` and ``exports``."""
     writer = (
         landed_stream(spark, landing_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, typed_dir, quarantine_dir))
+        .writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, out_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

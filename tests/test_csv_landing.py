@@ -33,10 +33,12 @@ def test_landing_folder_reads_by_header_name(spark, tmp_path):
     write(os.path.join(root, "42", "transactions.csv"), NEW)
     os.utime(os.path.join(root, "42", "Transactions - Jan 2026.csv"), (1_700_000_000, 1_700_000_000))
     write(os.path.join(root, "42", "transactions.csv.part"), NEW[:60])
+    write(os.path.join(root, "42", "copy+1 of transactions.CSV"), OLD)
     files, lines = read_landing(spark, root)
 
     got = {r.file_name: (r.household_id, r.file_path, len(r.header)) for r in files.collect()}
     assert got["transactions.csv"] == (42, "/landing/42/transactions.csv", 8)
+    assert got["copy+1 of transactions.CSV"][2] == 7
     assert got["Transactions - Jan 2026.csv"] == (42, "/landing/42/Transactions - Jan 2026.csv", 7)
     assert latest_snapshot(files).collect()[0].file_path == "/landing/42/transactions.csv"
 
@@ -44,7 +46,8 @@ def test_landing_folder_reads_by_header_name(spark, tmp_path):
     rows = {r.line_no: r for r in lines.where(lines.export_id == snap).collect()}
     assert sorted(rows) == [1, 2, 3]
     assert rows[1].merchant == 'Cafe "Uno", Inc' and rows[1].notes == "two\nlines" and rows[1].amount == "-12.75"
-    old = [r for r in lines.where(lines.export_id != snap).collect() if r.merchant == "Shop" and r.amount == "-5.00"]
+    jan = [r.export_id for r in files.collect() if r.file_name == "Transactions - Jan 2026.csv"][0]
+    old = lines.where(lines.export_id == jan).collect()
     assert len(old) == 1 and old[0].original_statement is None and old[0].txn_date == "2025-12-30"
 
     t = inputs(spark, households=[household(42, ["Card"], [2026])])
