@@ -9,6 +9,7 @@ from null tokens; Date and Amount are parsed by
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,9 +105,20 @@ def quarantine(typed_with_raw: DataFrame) -> DataFrame:
 
 
 def write_ingested(typed_with_raw: DataFrame, typed_path: str, quarantine_path: str) -> None:
-    """Writes the typed table partitioned by month and the quarantine table."""
-    typed_with_raw.select(*TYPED_COLUMNS).write.mode("overwrite").partitionBy("month").parquet(typed_path)
-    quarantine(typed_with_raw).write.mode("overwrite").parquet(quarantine_path)
+    """Writes the typed table partitioned by month and the quarantine table.
+
+    The typed lines are range-partitioned on (month, household, file, line) so
+    each task writes few month folders, and kept (memory, then disk) for the
+    second write instead of being typed twice.
+    """
+    laid_out = typed_with_raw.repartitionByRange("month", "household_id", "export_id", "line_no").persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        laid_out.select(*TYPED_COLUMNS).write.mode("overwrite").partitionBy("month").parquet(typed_path)
+        quarantine(laid_out).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        laid_out.unpersist()
 
 
 def export_validation(lines: DataFrame, export_files: DataFrame, landing_root: str = LANDING_ROOT) -> DataFrame:

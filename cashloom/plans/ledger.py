@@ -57,10 +57,18 @@ class LedgerPlan:
         return cls(spark, LedgerInputs.from_folder(spark, folder), work_dir=work, **kw)
 
     def store(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
-        """Writes ``df`` once under the work folder and returns the stored table."""
+        """Writes ``df`` once under the work folder and returns the stored table.
+
+        A table partitioned by month is first range-partitioned on (month,
+        household, file, line), so each task writes one or two month folders
+        instead of one file per month, and a household-month larger than a
+        task is still split by line number.
+        """
         if self.work_dir is None:
             return df
         path = os.path.join(self.work_dir, name)
+        if partition_by:
+            df = df.repartitionByRange(partition_by, *dict.fromkeys([*self.keys, "export_id", "line_no"]))
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
