@@ -16,7 +16,7 @@ qual AS (
 ),
 snap AS (
   SELECT household_id, export_id, header FROM (
-    SELECT q.*, row_number() OVER (PARTITION BY household_id ORDER BY modified_ts DESC, file_path DESC, export_id DESC) AS rn
+    SELECT q.*, row_number() OVER (PARTITION BY household_id ORDER BY modified_ts DESC, file_path DESC, landed_ts DESC, export_id DESC) AS rn
     FROM qual q WHERE qualifies
   ) WHERE rn = 1
 ),

@@ -214,7 +214,7 @@ INCOME_DRILL_DOWN = over_ledger("""
 
 LATEST_SNAPSHOT = """
   SELECT household_id, export_id, file_path, modified_ts FROM (
-    SELECT f.*, row_number() OVER (PARTITION BY household_id ORDER BY modified_ts DESC, file_path DESC, export_id DESC) AS rn
+    SELECT f.*, row_number() OVER (PARTITION BY household_id ORDER BY modified_ts DESC, file_path DESC, landed_ts DESC, export_id DESC) AS rn
     FROM export_files f
     WHERE starts_with(file_path, '/landing/' || CAST(household_id AS VARCHAR) || '/')
       AND length(file_path) > length('/landing/' || CAST(household_id AS VARCHAR) || '/')

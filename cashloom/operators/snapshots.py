@@ -5,7 +5,8 @@ household's landing folder, its name ends with ``.csv`` (case matters) and its
 lower-cased name contains ``transaction``.  Partial downloads (``.part``),
 upper-case ``.CSV`` copies, archive sub-folders and renamed copies therefore
 never become a snapshot.  The newest qualifying file by modification time wins;
-a tie goes to the greater path, then the greater export id.
+a tie goes to the greater path, then to the later landing (a path written
+again holds the later file), then to the greater export id.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 
 LANDING_ROOT = "/landing"
 
+# Columns that order a household's qualifying files, oldest first.
+SNAPSHOT_ORDER = ("modified_ts", "file_path", "landed_ts", "export_id")
+
 
 def qualifies(landing_root: str = LANDING_ROOT) -> Column:
     """Boolean column over ``export_files`` rows: the file may serve as a snapshot."""
@@ -43,7 +47,7 @@ def latest_snapshot(export_files: DataFrame, landing_root: str = LANDING_ROOT) -
     best = (
         qualifying_files(export_files, landing_root)
         .groupBy("household_id")
-        .agg(F.max(F.struct("modified_ts", "file_path", "export_id")).alias("f"))
+        .agg(F.max(F.struct(*SNAPSHOT_ORDER)).alias("f"))
     )
     return best.select(
         "household_id",
@@ -59,10 +63,8 @@ def ordered_files(export_files: DataFrame, landing_root: str = LANDING_ROOT) ->
     The window runs over file metadata only (a few rows per household), never
     over lines.
     """
-    w = Window.partitionBy("household_id").orderBy("modified_ts", "file_path", "export_id")
-    wd = Window.partitionBy("household_id").orderBy(
-        F.desc("modified_ts"), F.desc("file_path"), F.desc("export_id")
-    )
+    w = Window.partitionBy("household_id").orderBy(*SNAPSHOT_ORDER)
+    wd = Window.partitionBy("household_id").orderBy(*[F.desc(c) for c in SNAPSHOT_ORDER])
     return (
         qualifying_files(export_files, landing_root)
         .withColumn("file_seq", F.row_number().over(w))
