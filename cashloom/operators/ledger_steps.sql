@@ -1,7 +1,10 @@
--- Reference SQL (DuckDB) for the classified ledger, written independently of the
--- Spark operators so the two can be compared.  Reads the six landed tables as
--- views under their own names and returns the ledger columns plus the audit
--- columns original_category, is_transfer and rule_id.
+-- Reference SQL (DuckDB) for the steps of the ledger build, written
+-- independently of the Spark operators so the two can be compared.  A chain of
+-- named steps over the six landed tables (registered as views under their own
+-- names): snap (chosen files), typed, dedup, scoped, ovr (the override fold,
+-- one row per line and rule step, hit marking the rule that fired), lines,
+-- flows and ledger (ledger columns plus original_category, is_transfer and
+-- rule_id).  Queries append their own steps and a final SELECT.
 WITH RECURSIVE
 qual AS (
   SELECT f.*,
@@ -71,18 +74,22 @@ scoped AS (
     AND list_contains(h.tracked_accounts, d.account)
 ),
 orules AS (
-  SELECT household_id, merchants, from_category, to_category,
+  SELECT household_id, rule_id, merchants, from_category, to_category,
     row_number() OVER (PARTITION BY household_id ORDER BY priority) AS k
   FROM override_rules
 ),
 ovr AS (
-  SELECT household_id, export_id, line_no, merchant, category, 0 AS k FROM scoped
+  SELECT household_id, export_id, line_no, merchant, category, 0 AS k, CAST(NULL AS BIGINT) AS rule_id, false AS hit
+  FROM scoped
   UNION ALL
   SELECT o.household_id, o.export_id, o.line_no, o.merchant,
     CASE WHEN o.merchant IS NOT NULL AND o.category IS NOT NULL
               AND list_contains(r.merchants, o.merchant) AND o.category = r.from_category
          THEN r.to_category ELSE o.category END,
-    o.k + 1
+    o.k + 1,
+    r.rule_id,
+    coalesce(o.merchant IS NOT NULL AND o.category IS NOT NULL
+             AND list_contains(r.merchants, o.merchant) AND o.category = r.from_category, false)
   FROM ovr o JOIN orules r ON r.household_id = o.household_id AND r.k = o.k + 1
 ),
 final_cat AS (
@@ -139,12 +146,14 @@ flows AS (
   FROM lines x
   LEFT JOIN transfers t ON t.export_id = x.export_id AND t.line_no = x.line_no
   LEFT JOIN first_rule fr ON fr.export_id = x.export_id AND fr.line_no = x.line_no
+),
+ledger AS (
+  SELECT household_id, export_id, line_no, txn_ts, strftime(txn_ts, '%Y-%m') AS month, merchant, category, account,
+    statement, amount, flow,
+    CASE WHEN flow IN ('expense', 'refund') THEN -amount END AS spend,
+    CASE WHEN flow = 'income' THEN coalesce(label, category, 'Uncategorized') END AS income_source,
+    original_category,
+    CASE WHEN amount < 0 THEN xfer END AS is_transfer,
+    CASE WHEN amount > 0 THEN matched_rule END AS rule_id
+  FROM flows
 )
-SELECT household_id, export_id, line_no, txn_ts, strftime(txn_ts, '%Y-%m') AS month, merchant, category, account,
-  statement, amount, flow,
-  CASE WHEN flow IN ('expense', 'refund') THEN -amount END AS spend,
-  CASE WHEN flow = 'income' THEN coalesce(label, category, 'Uncategorized') END AS income_source,
-  original_category,
-  CASE WHEN amount < 0 THEN xfer END AS is_transfer,
-  CASE WHEN amount > 0 THEN matched_rule END AS rule_id
-FROM flows

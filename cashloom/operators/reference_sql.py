@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB) for the ledger queries, used to test the Spark operators.
 
 Each constant is a complete query over the six landed tables registered as
-views under their own names.  They share ``classified_ledger.sql``, an
-independent SQL formulation of the classified ledger, and state the report
+views under their own names.  They share ``ledger_steps.sql``, an
+independent SQL formulation of the ledger build, and state the report
 semantics directly in SQL, so a disagreement points at one side's mistake.
 Ranking ties are broken exactly as the operators do (value, then name in
 binary order), and money is cast to ``DECIMAL(18,2)`` as in the Spark tables.
@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from pathlib import Path
 
-CLASSIFIED_LEDGER_SQL = (Path(__file__).with_name("classified_ledger.sql")).read_text()
+LEDGER_STEPS = (Path(__file__).with_name("ledger_steps.sql")).read_text().rstrip()
 
 
-def over_ledger(select_sql: str) -> str:
-    """Wraps a query reading ``ledger`` (and the landed tables) with the ledger SQL."""
-    return f"WITH ledger AS (\n{CLASSIFIED_LEDGER_SQL}\n)\n{select_sql}"
+def over_ledger(select_sql: str, steps: str = "") -> str:
+    """A query over the ledger steps; ``steps`` adds named steps (", name AS (...)") first."""
+    return f"{LEDGER_STEPS}{steps}\n{select_sql}"
 
 
 SPEND = "flow IN ('expense', 'refund')"
@@ -61,14 +61,14 @@ CATEGORY_TOTALS = over_ledger(
 CATEGORY_RANK = over_ledger(
     f'SELECT household_id, category, "rank", CAST(("rank" - 1) % 15 AS INTEGER) AS slot, total FROM ({CATEGORY_RANKED})'
 )
-CATEGORY_BY_MONTH = over_ledger(f"""
-  , top AS (SELECT household_id, category FROM ({CATEGORY_RANKED}) WHERE "rank" <= 15),
-  months AS (SELECT DISTINCT household_id, month FROM ledger WHERE {SPEND} AND category IS NOT NULL),
-  vals AS (SELECT household_id, category, month, sum(spend) AS v FROM ledger WHERE {SPEND} GROUP BY ALL)
+CATEGORY_BY_MONTH_BODY = f"""
   SELECT t.household_id, t.category, m.month, CAST(coalesce(v.v, 0) AS DECIMAL(18,2)) AS total
-  FROM top t JOIN months m USING (household_id)
-  LEFT JOIN vals v ON v.household_id = t.household_id AND v.category = t.category AND v.month = m.month
-""").replace(")\n\n  , top AS", "),\n  top AS")
+  FROM (SELECT household_id, category FROM ({CATEGORY_RANKED}) WHERE "rank" <= 15) t
+  JOIN (SELECT DISTINCT household_id, month FROM ledger WHERE {SPEND} AND category IS NOT NULL) m USING (household_id)
+  LEFT JOIN (SELECT household_id, category, month, sum(spend) AS v FROM ledger WHERE {SPEND} GROUP BY ALL) v
+    ON v.household_id = t.household_id AND v.category = t.category AND v.month = m.month
+"""
+CATEGORY_BY_MONTH = over_ledger(CATEGORY_BY_MONTH_BODY)
 
 INCOME_BY_SOURCE_BODY = """
   SELECT household_id,
@@ -223,6 +223,137 @@ LATEST_SNAPSHOT = """
   WHERE rn = 1
 """
 
+DEDUP_FIRST = over_ledger("SELECT household_id, export_id, line_no FROM dedup")
+OVERRIDE_CHAIN_TABLE = over_ledger("""
+  SELECT DISTINCT household_id, merchant, original_category AS category, category AS final_category
+  FROM ledger WHERE merchant IS NOT NULL AND original_category IS NOT NULL AND category IS DISTINCT FROM original_category
+""")
+OVERRIDE_COUNTS = over_ledger("""
+  SELECT o.household_id, o.rule_id, r.priority, count(*) AS hits
+  FROM ovr o JOIN override_rules r ON r.rule_id = o.rule_id
+  WHERE o.hit GROUP BY o.household_id, o.rule_id, r.priority
+""")
+MISSING_ACCOUNTS_BODY = """
+  SELECT t.household_id, t.account, coalesce(a.available, CAST([] AS VARCHAR[])) AS available
+  FROM (SELECT DISTINCT h.household_id, unnest(h.tracked_accounts) AS account
+        FROM households h JOIN snap s ON s.household_id = h.household_id) t
+  LEFT JOIN (SELECT household_id, list_sort(list(DISTINCT account)) AS available
+             FROM dedup WHERE account IS NOT NULL GROUP BY household_id) a ON a.household_id = t.household_id
+  WHERE NOT EXISTS (SELECT 1 FROM dedup d WHERE d.household_id = t.household_id AND d.account = t.account)
+"""
+MISSING_ACCOUNTS = over_ledger(MISSING_ACCOUNTS_BODY)
+STAGE_COUNTS_BODY = """
+  SELECT s.household_id,
+    (SELECT count(DISTINCT l.line_no) FROM export_lines l WHERE l.export_id = s.export_id) AS rows_read,
+    (SELECT count(*) FROM dedup d WHERE d.export_id = s.export_id) AS rows_after_dedup,
+    (SELECT count(*) FROM ledger x WHERE x.household_id = s.household_id) AS rows_in_scope,
+    (SELECT count(*) FROM ledger x WHERE x.household_id = s.household_id) = 0 AS empty_scope,
+    (SELECT count(*) FROM ledger x WHERE x.household_id = s.household_id AND x.flow IN ('expense', 'refund')) AS spend_rows,
+    (SELECT count(*) FROM ledger x WHERE x.household_id = s.household_id AND x.flow = 'income') AS income_rows,
+    (SELECT count(*) FROM ledger x WHERE x.household_id = s.household_id AND x.flow = 'transfer_in') AS transfer_in_rows,
+    (SELECT count(*) FROM ledger x WHERE x.household_id = s.household_id AND x.flow = 'transfer_out') AS transfer_out_rows,
+    (SELECT count(*) FROM ledger x WHERE x.household_id = s.household_id AND x.flow = 'ignored') AS ignored_rows
+  FROM snap s
+"""
+STAGE_COUNTS = over_ledger(STAGE_COUNTS_BODY)
+CHECK_RUN = over_ledger(f"""
+  SELECT c.household_id, c.rows_after_dedup, c.rows_in_scope, c.empty_scope,
+    coalesce((SELECT list_sort(list(m.account)) FROM ({MISSING_ACCOUNTS_BODY}) m WHERE m.household_id = c.household_id),
+             CAST([] AS VARCHAR[])) AS missing_accounts,
+    (SELECT count(*) FROM ovr o WHERE o.hit AND o.household_id = c.household_id) AS override_hits
+  FROM ({STAGE_COUNTS_BODY}) c
+""")
+KPIS_BODY = f"""
+  SELECT s.household_id, coalesce(d.months, 0) AS months,
+    CAST(coalesce(d.ti, 0) AS DECIMAL(18,2)) AS total_income,
+    CAST(coalesce(d.ts, 0) AS DECIMAL(18,2)) AS total_spend,
+    CAST(coalesce(d.ti, 0) - coalesce(d.ts, 0) AS DECIMAL(18,2)) AS net,
+    CAST(coalesce(d.ti, 0) AS DOUBLE) / greatest(coalesce(d.months, 0), 1) AS avg_income,
+    CAST(coalesce(d.ts, 0) AS DOUBLE) / greatest(coalesce(d.months, 0), 1) AS avg_spend,
+    CAST(coalesce(d.ti, 0) AS DOUBLE) / greatest(coalesce(d.months, 0), 1)
+      - CAST(coalesce(d.ts, 0) AS DOUBLE) / greatest(coalesce(d.months, 0), 1) AS avg_net,
+    CASE WHEN coalesce(d.ti, 0) > 0 THEN CAST(d.ti - d.ts AS DOUBLE) / CAST(d.ti AS DOUBLE) * 100 ELSE 0.0 END AS savings_rate
+  FROM snap s LEFT JOIN (
+    SELECT household_id, count(*) AS months, sum(income) AS ti, sum(expenses) AS ts
+    FROM ({MONTHLY_SUMMARY_BODY}) WHERE month <> {AS_OF_MONTH} GROUP BY household_id) d
+  ON d.household_id = s.household_id
+"""
+CASHFLOW_KPIS = over_ledger(KPIS_BODY)
+MONTHLY_VS_AVERAGE = over_ledger(f"""
+  SELECT m.household_id, m.month, m.expenses, m.income, k.avg_spend, k.avg_income
+  FROM ({MONTHLY_SUMMARY_BODY}) m LEFT JOIN ({KPIS_BODY}) k ON k.household_id = m.household_id
+""")
+TOP_TREND_BODY = f"""
+  SELECT household_id, "rank", category, total FROM (
+    SELECT household_id, category, CAST(sum(total) AS DECIMAL(18,2)) AS total,
+      CAST(row_number() OVER (PARTITION BY household_id ORDER BY sum(total) DESC, category) AS INTEGER) AS "rank"
+    FROM ({CATEGORY_BY_MONTH_BODY}) GROUP BY household_id, category)
+  WHERE "rank" <= 5
+"""
+TOP_TREND_CATEGORIES = over_ledger(TOP_TREND_BODY)
+CATEGORY_TREND_SERIES = over_ledger(f"""
+  SELECT t.household_id, t.category, m.month, t."rank", CAST(coalesce(v.v, 0) AS DECIMAL(18,2)) AS total
+  FROM ({TOP_TREND_BODY}) t JOIN ({MONTHLY_SUMMARY_BODY}) m ON m.household_id = t.household_id
+  LEFT JOIN (SELECT household_id, category, month, sum(spend) AS v FROM ledger WHERE {SPEND} GROUP BY ALL) v
+    ON v.household_id = t.household_id AND v.category = t.category AND v.month = m.month
+""")
+TOP_INCOME_SERIES_BODY = f"""
+  SELECT household_id, income_source, "rank", false AS pinned FROM (
+    SELECT b.*, row_number() OVER (PARTITION BY b.household_id ORDER BY b."rank") AS n
+    FROM ({INCOME_BY_SOURCE_BODY}) b JOIN households h ON h.household_id = b.household_id
+    WHERE h.hidden_income_label IS NULL OR b.income_source <> h.hidden_income_label)
+  WHERE n <= 3
+  UNION ALL
+  SELECT b.household_id, b.income_source, b."rank", true AS pinned
+  FROM ({INCOME_BY_SOURCE_BODY}) b JOIN households h ON h.household_id = b.household_id
+  WHERE b.income_source = h.pinned_income_label AND NOT EXISTS (
+    SELECT 1 FROM (
+      SELECT b2.household_id, b2.income_source, row_number() OVER (PARTITION BY b2.household_id ORDER BY b2."rank") AS n
+      FROM ({INCOME_BY_SOURCE_BODY}) b2 JOIN households h2 ON h2.household_id = b2.household_id
+      WHERE h2.hidden_income_label IS NULL OR b2.income_source <> h2.hidden_income_label) t
+    WHERE t.n <= 3 AND t.household_id = b.household_id AND t.income_source = b.income_source)
+"""
+TOP_INCOME_SERIES = over_ledger(TOP_INCOME_SERIES_BODY)
+INCOME_TREND_SERIES = over_ledger(f"""
+  SELECT t.household_id, t.income_source, m.month, CAST(coalesce(v.v, 0) AS DECIMAL(18,2)) AS total,
+    a.avg_active, t.pinned
+  FROM ({TOP_INCOME_SERIES_BODY}) t JOIN ({MONTHLY_SUMMARY_BODY}) m ON m.household_id = t.household_id
+  LEFT JOIN (SELECT household_id, income_source, month, sum(amount) AS v FROM ledger WHERE flow = 'income' GROUP BY ALL) v
+    ON v.household_id = t.household_id AND v.income_source = t.income_source AND v.month = m.month
+  LEFT JOIN (
+    SELECT household_id, income_source, avg(CAST(v AS DOUBLE)) AS avg_active FROM (
+      SELECT household_id, income_source, month, sum(amount) AS v FROM ledger WHERE flow = 'income' GROUP BY ALL)
+    WHERE v > 0 GROUP BY ALL) a ON a.household_id = t.household_id AND a.income_source = t.income_source
+""")
+PARSE_DATES = """
+  SELECT export_id, line_no, txn_ts, txn_ts IS NOT NULL AS parsed FROM (
+    SELECT export_id, line_no, CAST(coalesce(
+      CASE WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN try_strptime(d, '%Y-%m-%d') END,
+      CASE WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}') THEN try_strptime(d, '%Y-%m-%d %H:%M:%S') END,
+      CASE WHEN regexp_full_match(d, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(d, '%m/%d/%Y') END,
+      CASE WHEN regexp_full_match(d, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}') THEN try_strptime(d, '%m/%d/%y') END,
+      CASE WHEN regexp_full_match(d, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(d, '%d/%m/%Y') END,
+      CASE WHEN regexp_full_match(d, '[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}') THEN try_strptime(d, '%Y/%m/%d') END,
+      CASE WHEN regexp_full_match(d, '[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}') THEN try_strptime(d, '%b %d, %Y') END,
+      CASE WHEN regexp_full_match(d, '[A-Za-z]+ [0-9]{1,2}, [0-9]{4}') THEN try_strptime(d, '%B %d, %Y') END
+    ) AS TIMESTAMP) AS txn_ts
+    FROM (SELECT DISTINCT export_id, line_no,
+            regexp_replace(CASE WHEN txn_date = '' OR txn_date IN ('NA', 'N/A', 'null', 'NULL', 'None', 'nan', 'NaN')
+                                THEN NULL ELSE txn_date END, '^\s+|\s+$', '', 'g') AS d
+          FROM export_lines))
+"""
+COERCE_AMOUNTS = """
+  SELECT export_id, line_no,
+    CASE WHEN regexp_full_match(am, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN
+      CASE WHEN contains(lower(am), 'e') THEN try_cast(try_cast(am AS DOUBLE) AS DECIMAL(18,2))
+           ELSE try_cast(try_cast(am AS DECIMAL(38,10)) AS DECIMAL(18,2)) END
+    END AS amount
+  FROM (SELECT DISTINCT export_id, line_no,
+          regexp_replace(CASE WHEN amount = '' OR amount IN ('NA', 'N/A', 'null', 'NULL', 'None', 'nan', 'NaN')
+                              THEN NULL ELSE amount END, '^\s+|\s+$', '', 'g') AS am
+        FROM export_lines)
+"""
+
 # Query name -> reference SQL, for the queries whose whole result SQL states.
 REFERENCE_SQL = {
     "classified_ledger": CLASSIFIED_LEDGER,
@@ -261,4 +392,18 @@ REFERENCE_SQL = {
     "transaction_page": TRANSACTION_PAGE,
     "income_drill_down": INCOME_DRILL_DOWN,
     "latest_snapshot": LATEST_SNAPSHOT,
+    "dedup_first": DEDUP_FIRST,
+    "override_chain_table": OVERRIDE_CHAIN_TABLE,
+    "override_counts": OVERRIDE_COUNTS,
+    "missing_accounts": MISSING_ACCOUNTS,
+    "stage_counts": STAGE_COUNTS,
+    "check_run": CHECK_RUN,
+    "cashflow_kpis": CASHFLOW_KPIS,
+    "monthly_vs_average": MONTHLY_VS_AVERAGE,
+    "top_trend_categories": TOP_TREND_CATEGORIES,
+    "category_trend_series": CATEGORY_TREND_SERIES,
+    "top_income_series": TOP_INCOME_SERIES,
+    "income_trend_series": INCOME_TREND_SERIES,
+    "parse_dates": PARSE_DATES,
+    "coerce_amounts": COERCE_AMOUNTS,
 }
