@@ -325,7 +325,7 @@ INCOME_TREND_SERIES = over_ledger(f"""
       SELECT household_id, income_source, month, sum(amount) AS v FROM ledger WHERE flow = 'income' GROUP BY ALL)
     WHERE v > 0 GROUP BY ALL) a ON a.household_id = t.household_id AND a.income_source = t.income_source
 """)
-PARSE_DATES = """
+PARSE_DATES = r"""
   SELECT export_id, line_no, txn_ts, txn_ts IS NOT NULL AS parsed FROM (
     SELECT export_id, line_no, CAST(coalesce(
       CASE WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN try_strptime(d, '%Y-%m-%d') END,
@@ -342,7 +342,7 @@ PARSE_DATES = """
                                 THEN NULL ELSE txn_date END, '^\s+|\s+$', '', 'g') AS d
           FROM export_lines))
 """
-COERCE_AMOUNTS = """
+COERCE_AMOUNTS = r"""
   SELECT export_id, line_no,
     CASE WHEN regexp_full_match(am, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN
       CASE WHEN contains(lower(am), 'e') THEN try_cast(try_cast(am AS DOUBLE) AS DECIMAL(18,2))
