@@ -1,7 +1,8 @@
 -- Reference SQL (DuckDB) for the steps of the ledger build, written
 -- independently of the Spark operators so the two can be compared.  A chain of
 -- named steps over the six landed tables (registered as views under their own
--- names): snap (chosen files), typed, dedup, scoped, ovr (the override fold,
+-- names): qual (files with their snapshot eligibility), snap (chosen files),
+-- typed (distinct typed lines of every file), dedup, scoped, ovr (the override fold,
 -- one row per line and rule step, hit marking the rule that fired), lines,
 -- flows and ledger (ledger columns plus original_category, is_transfer and
 -- rule_id).  Queries append their own steps and a final SELECT.
@@ -24,14 +25,16 @@ snap AS (
   ) WHERE rn = 1
 ),
 raw AS (
-  SELECT DISTINCT s.household_id, l.export_id, l.line_no,
-    CASE WHEN list_contains(s.header, 'Date') THEN l.txn_date END AS d,
-    CASE WHEN list_contains(s.header, 'Merchant') THEN l.merchant END AS m,
-    CASE WHEN list_contains(s.header, 'Category') THEN l.category END AS c,
-    CASE WHEN list_contains(s.header, 'Account') THEN l.account END AS a,
-    CASE WHEN list_contains(s.header, 'Original Statement') THEN l.original_statement END AS st,
-    CASE WHEN list_contains(s.header, 'Amount') THEN l.amount END AS am
-  FROM export_lines l JOIN snap s ON s.export_id = l.export_id
+  SELECT DISTINCT f.household_id, l.export_id, l.line_no,
+    CASE WHEN list_contains(f.header, 'Date') THEN l.txn_date END AS d,
+    CASE WHEN list_contains(f.header, 'Merchant') THEN l.merchant END AS m,
+    CASE WHEN list_contains(f.header, 'Category') THEN l.category END AS c,
+    CASE WHEN list_contains(f.header, 'Account') THEN l.account END AS a,
+    CASE WHEN list_contains(f.header, 'Original Statement') THEN l.original_statement END AS st,
+    CASE WHEN list_contains(f.header, 'Notes') THEN l.notes END AS n,
+    CASE WHEN list_contains(f.header, 'Amount') THEN l.amount END AS am,
+    CASE WHEN list_contains(f.header, 'Tags') THEN l.tags END AS tg
+  FROM export_lines l JOIN export_files f ON f.export_id = l.export_id
 ),
 clean AS (
   SELECT household_id, export_id, line_no,
@@ -40,11 +43,14 @@ clean AS (
     CASE WHEN c = '' OR c IN ('NA', 'N/A', 'null', 'NULL', 'None', 'nan', 'NaN') THEN NULL ELSE c END AS category,
     CASE WHEN a = '' OR a IN ('NA', 'N/A', 'null', 'NULL', 'None', 'nan', 'NaN') THEN NULL ELSE a END AS account,
     CASE WHEN st = '' OR st IN ('NA', 'N/A', 'null', 'NULL', 'None', 'nan', 'NaN') THEN NULL ELSE st END AS statement,
+    CASE WHEN n = '' OR n IN ('NA', 'N/A', 'null', 'NULL', 'None', 'nan', 'NaN') THEN NULL ELSE n END AS notes,
+    CASE WHEN tg = '' OR tg IN ('NA', 'N/A', 'null', 'NULL', 'None', 'nan', 'NaN') THEN NULL ELSE tg END AS tags,
     regexp_replace(CASE WHEN am = '' OR am IN ('NA', 'N/A', 'null', 'NULL', 'None', 'nan', 'NaN') THEN NULL ELSE am END, '^\s+|\s+$', '', 'g') AS am
   FROM raw
 ),
 typed AS (
-  SELECT household_id, export_id, line_no, merchant, category, account, statement,
+  SELECT household_id, export_id, line_no, merchant, category, account, statement, notes, tags,
+    d AS date_text, am AS amount_text,
     CAST(coalesce(
       CASE WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN try_strptime(d, '%Y-%m-%d') END,
       CASE WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}') THEN try_strptime(d, '%Y-%m-%d %H:%M:%S') END,
@@ -64,7 +70,7 @@ typed AS (
 dedup AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT t.*, row_number() OVER (PARTITION BY export_id, txn_ts, merchant, amount, account, statement ORDER BY line_no) AS rn
-    FROM typed t
+    FROM typed t WHERE t.export_id IN (SELECT export_id FROM snap)
   ) WHERE rn = 1
 ),
 scoped AS (

@@ -354,6 +354,61 @@ COERCE_AMOUNTS = r"""
         FROM export_lines)
 """
 
+FILE_PAIRS = """,
+ranked_files AS (
+  SELECT q.*, row_number() OVER (PARTITION BY household_id ORDER BY modified_ts DESC, file_path DESC, landed_ts DESC, export_id DESC) AS newest
+  FROM qual q WHERE qualifies
+),
+pair AS (
+  SELECT n.household_id, n.export_id AS new_id, p.export_id AS prev_id
+  FROM ranked_files n LEFT JOIN ranked_files p ON p.household_id = n.household_id AND p.newest = 2
+  WHERE n.newest = 1
+)"""
+CONTENT = "txn_ts, merchant, category, account, statement, amount, notes, tags"
+SNAPSHOT_DIFF = over_ledger(f"""
+  SELECT household_id, CASE WHEN sum(d) > 0 THEN 'added' ELSE 'removed' END AS change, {CONTENT},
+    CAST(abs(sum(d)) AS BIGINT) AS copies
+  FROM (
+    SELECT t.household_id, {CONTENT}, 1 AS d FROM typed t JOIN pair ON t.export_id = pair.new_id
+    UNION ALL
+    SELECT t.household_id, {CONTENT}, -1 AS d FROM typed t JOIN pair ON t.export_id = pair.prev_id)
+  GROUP BY household_id, {CONTENT} HAVING sum(d) <> 0
+""", FILE_PAIRS)
+LATE_POSTINGS = over_ledger("""
+  SELECT d.household_id, d.export_id, d.line_no, pair.prev_id AS prev_export_id, d.txn_ts, d.merchant, d.amount,
+    CAST(date_diff('day', CAST(d.txn_ts AS DATE), CAST(pf.modified_ts AS DATE)) AS INTEGER) AS lag_days
+  FROM dedup d JOIN pair ON d.export_id = pair.new_id
+  JOIN export_files pf ON pf.export_id = pair.prev_id JOIN export_files nf ON nf.export_id = pair.new_id
+  WHERE d.txn_ts IS NOT NULL AND d.txn_ts < pf.modified_ts
+    AND NOT EXISTS (
+      SELECT 1 FROM typed p WHERE p.export_id = pair.prev_id
+        AND p.txn_ts IS NOT DISTINCT FROM d.txn_ts AND p.merchant IS NOT DISTINCT FROM d.merchant
+        AND p.amount IS NOT DISTINCT FROM d.amount AND p.account IS NOT DISTINCT FROM d.account
+        AND (NOT (coalesce(list_contains(nf.header, 'Original Statement'), false)
+                  AND coalesce(list_contains(pf.header, 'Original Statement'), false))
+             OR p.statement IS NOT DISTINCT FROM d.statement))
+""", FILE_PAIRS)
+EXPORT_VALIDATION = over_ledger("""
+  SELECT f.export_id, f.household_id,
+    coalesce(v.lines, 0) AS lines, coalesce(v.bad_dates, 0) AS bad_dates, coalesce(v.missing_dates, 0) AS missing_dates,
+    coalesce(v.bad_amounts, 0) AS bad_amounts, coalesce(v.missing_amounts, 0) AS missing_amounts,
+    coalesce(v.missing_merchant, 0) AS missing_merchant, coalesce(v.missing_account, 0) AS missing_account,
+    coalesce(r.raw_rows, 0) - coalesce(v.lines, 0) AS repeated_lines,
+    coalesce(list_contains(f.header, 'Original Statement'), false) AS has_statement,
+    f.qualifies, coalesce(v.bad_dates, 0) = 0 AS strict_ok
+  FROM qual f
+  LEFT JOIN (
+    SELECT export_id, count(*) AS lines,
+      count(*) FILTER (WHERE date_text IS NOT NULL AND txn_ts IS NULL) AS bad_dates,
+      count(*) FILTER (WHERE date_text IS NULL) AS missing_dates,
+      count(*) FILTER (WHERE amount_text IS NOT NULL AND amount IS NULL) AS bad_amounts,
+      count(*) FILTER (WHERE amount_text IS NULL) AS missing_amounts,
+      count(*) FILTER (WHERE merchant IS NULL) AS missing_merchant,
+      count(*) FILTER (WHERE account IS NULL) AS missing_account
+    FROM typed GROUP BY export_id) v ON v.export_id = f.export_id
+  LEFT JOIN (SELECT export_id, count(*) AS raw_rows FROM export_lines GROUP BY export_id) r ON r.export_id = f.export_id
+""")
+
 # Query name -> reference SQL, for the queries whose whole result SQL states.
 REFERENCE_SQL = {
     "classified_ledger": CLASSIFIED_LEDGER,
@@ -406,4 +461,7 @@ REFERENCE_SQL = {
     "income_trend_series": INCOME_TREND_SERIES,
     "parse_dates": PARSE_DATES,
     "coerce_amounts": COERCE_AMOUNTS,
+    "snapshot_diff": SNAPSHOT_DIFF,
+    "late_postings": LATE_POSTINGS,
+    "export_validation": EXPORT_VALIDATION,
 }

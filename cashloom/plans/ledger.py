@@ -21,7 +21,6 @@ import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cashloom.operators.classify import correct_lines, label_lines
 from cashloom.operators.dedup import dedup_first
@@ -132,7 +131,3 @@ def plan_for(spark: SparkSession, folder: str) -> LedgerPlan:
     if key not in _PLANS:
         _PLANS[key] = LedgerPlan.from_folder(spark, folder)
     return _PLANS[key]
-
-
-def spend_rows(ledger: DataFrame) -> DataFrame:
-    return ledger.where(F.col("flow").isin("expense", "refund"))
