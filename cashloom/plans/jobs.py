@@ -24,7 +24,7 @@ from cashloom.operators.ingest import TYPED_COLUMNS, ingest_exports as _ingest,
 from cashloom.operators.snapshots import latest_and_previous, latest_snapshot as _latest, ordered_files
 from cashloom.plans import build
 from cashloom.plans.ledger import LedgerPlan, plan_for
-from cashloom.session import new_work_dir
+from cashloom.session import new_work_dir, skew_safe
 from cashloom.sources.report_store import RESULTS, read_result, report_documents, write_documents
 from cashloom.sources.tables import LedgerInputs
 
@@ -41,6 +41,10 @@ def _plan(spark: SparkSession, folder: str) -> LedgerPlan:
     return plan_for(spark, folder)
 
 
+def _inputs(spark: SparkSession, folder: str) -> LedgerInputs:
+    return LedgerInputs.from_folder(skew_safe(spark), folder)
+
+
 def _listing(spark: SparkSession, folder: str) -> DataFrame:
     return explore.spend_listing(_plan(spark, folder).ledger)
 
@@ -53,23 +57,23 @@ def _summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return _latest(LedgerInputs.from_folder(spark, folder).export_files)
+    return _latest(_inputs(spark, folder).export_files)
 
 
 def parse_dates(spark: SparkSession, folder: str) -> DataFrame:
-    lines = LedgerInputs.from_folder(spark, folder).export_lines.select("export_id", "line_no", "txn_date").distinct()
+    lines = _inputs(spark, folder).export_lines.select("export_id", "line_no", "txn_date").distinct()
     ts = parse_txn_date("txn_date")
     return lines.select("export_id", "line_no", ts.alias("txn_ts"), ts.isNotNull().alias("parsed"))
 
 
 def coerce_amounts(spark: SparkSession, folder: str) -> DataFrame:
-    lines = LedgerInputs.from_folder(spark, folder).export_lines.select("export_id", "line_no", "amount").distinct()
+    lines = _inputs(spark, folder).export_lines.select("export_id", "line_no", "amount").distinct()
     return lines.select("export_id", "line_no", parse_amount("amount").alias("amount"))
 
 
 def ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Types every landed line, writes the typed table by month and the quarantine, returns the typed table."""
-    i = LedgerInputs.from_folder(spark, folder)
+    i = _inputs(spark, folder)
     work = new_work_dir(spark, "ingest")
     typed_path, quarantine_path = os.path.join(work, "typed"), os.path.join(work, "quarantine")
     write_ingested(_ingest(i.export_lines, i.export_files, keep_raw=True), typed_path, quarantine_path)
@@ -78,7 +82,7 @@ def ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_validation(spark: SparkSession, folder: str) -> DataFrame:
-    i = LedgerInputs.from_folder(spark, folder)
+    i = _inputs(spark, folder)
     return _export_validation(i.export_lines, i.export_files)
 
 
@@ -92,7 +96,7 @@ def dedup_losses(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Merged history of all qualifying files per household, written as a table and read back."""
-    i = LedgerInputs.from_folder(spark, folder)
+    i = _inputs(spark, folder)
     files = ordered_files(i.export_files)
     lines = i.export_lines.join(files.select("export_id"), "export_id", "left_semi")
     merged = _merge_exports(_ingest(lines, i.export_files), files)
@@ -102,7 +106,7 @@ def merge_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
-    i = LedgerInputs.from_folder(spark, folder)
+    i = _inputs(spark, folder)
     pairs = latest_and_previous(i.export_files)
     ids = pairs.select(F.explode(F.array("new_export_id", "prev_export_id")).alias("export_id")).where(
         F.col("export_id").isNotNull()
@@ -386,7 +390,7 @@ def category_domain(spark: SparkSession, folder: str) -> DataFrame:
 
 def _history_plan(spark: SparkSession, folder: str) -> tuple[LedgerPlan, DataFrame]:
     """A plan classifying every qualifying file of a household as its own snapshot."""
-    i = LedgerInputs.from_folder(spark, folder)
+    i = _inputs(spark, folder)
     files = ordered_files(i.export_files)
     plan = LedgerPlan(
         spark,

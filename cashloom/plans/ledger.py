@@ -29,7 +29,7 @@ from cashloom.operators.profiles import household_profiles
 from cashloom.operators.reports import flow_cube, merchant_cube
 from cashloom.operators.snapshots import LANDING_ROOT, latest_snapshot
 from cashloom.sources.tables import LedgerInputs
-from cashloom.session import new_work_dir
+from cashloom.session import new_work_dir, skew_safe
 
 
 class LedgerPlan:
@@ -43,7 +43,7 @@ class LedgerPlan:
         keys: tuple[str, ...] = ("household_id",),
     ):
         self.keys = keys
-        self.spark = spark
+        self.spark = skew_safe(spark)
         self.inputs = inputs
         self.work_dir = work_dir
         self.landing_root = landing_root

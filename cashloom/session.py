@@ -8,8 +8,21 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Skew safety, applied to every session that runs a cashloom plan: an aggregate
+# or window always shuffles on all of its keys (after a partial aggregate)
+# instead of reusing a coarser partitioning such as one file or household, and
+# adaptive execution splits a skewed join partition even when that adds a
+# shuffle downstream.
+SKEW_SAFE_CONF = {
+    "spark.sql.requireAllClusterKeysForDistribution": "true",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 # Settings every job here relies on: exact, zone-less arithmetic and runtime re-planning.
 DEFAULT_CONF = {
+    **SKEW_SAFE_CONF,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -30,6 +43,13 @@ def build_session(master: str | None = None, app_name: str = "cashloom", conf: d
     return builder.getOrCreate()
 
 
+def skew_safe(spark: SparkSession) -> SparkSession:
+    """Applies ``SKEW_SAFE_CONF`` to the session and returns it."""
+    for k, v in SKEW_SAFE_CONF.items():
+        spark.conf.set(k, v)
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

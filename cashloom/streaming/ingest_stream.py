@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cashloom.operators.ingest import RAW_COLUMNS, TYPED_COLUMNS, quarantine, typed_columns
 from cashloom.sources.stored import read_or_empty
+from cashloom.session import skew_safe
 from cashloom.streaming.landing import batch_folder, landed_stream
 
 TYPED_SCHEMA = (
@@ -67,6 +68,7 @@ def start_ingest(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Starts the ingest stream; ``out_dir`` receives ``typed``, ``quarantine`` and ``exports``."""
+    skew_safe(spark)
     writer = (
         landed_stream(spark, landing_dir, max_files_per_trigger)
         .writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, out_dir))
