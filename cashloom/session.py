@@ -8,13 +8,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Skew safety, applied to every session that runs a cashloom plan: an aggregate
-# or window always shuffles on all of its keys (after a partial aggregate)
-# instead of reusing a coarser partitioning such as one file or household, and
-# adaptive execution splits a skewed join partition even when that adds a
-# shuffle downstream.
+# Skew safety, applied to every session that runs a cashloom plan: adaptive
+# execution splits a skewed join partition (one file or household holding a
+# large share of all lines) even when the split needs a new shuffle for the
+# aggregate after the join; that shuffle then runs on all of the aggregate's
+# keys, after a partial aggregate.  Without skew nothing changes.
 SKEW_SAFE_CONF = {
-    "spark.sql.requireAllClusterKeysForDistribution": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
