@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
-from cashloom.session import build_session
+from cashloom.session import build_session, checkpoint_root
 
 TABLES = ["households", "export_files", "export_lines", "override_rules", "income_rules", "transfer_rules"]
 
@@ -28,16 +27,11 @@ def table_set(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoints = tempfile.mkdtemp(prefix="cashloom-tests-")
+    """Local session; ``spark.checkpoint.dir`` is used as configured, or a private folder when unset."""
     session = build_session(
-        "local[4]",
-        "cashloom-tests",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": checkpoints,
-            "spark.driver.memory": "4g",
-        },
+        "local[4]", "cashloom-tests", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
     )
     session.sparkContext.setLogLevel("ERROR")
+    checkpoint_root(session)
     yield session
     session.stop()
