@@ -409,6 +409,55 @@ EXPORT_VALIDATION = over_ledger("""
   LEFT JOIN (SELECT export_id, count(*) AS raw_rows FROM export_lines GROUP BY export_id) r ON r.export_id = f.export_id
 """)
 
+
+def _step(name: str) -> str:
+    """The text of one named step of the ledger SQL, up to its closing line."""
+    start = LEDGER_STEPS.index(f"{name} AS (")
+    return LEDGER_STEPS[start : LEDGER_STEPS.index("\n),", start) + 3]
+
+
+# The same steps with every qualifying file as a snapshot of its own.
+HISTORY_STEPS = LEDGER_STEPS.replace(
+    _step("snap"), "snap AS (\n  SELECT household_id, export_id, header FROM qual WHERE qualifies\n),"
+)
+RESTATED_MONTHS = HISTORY_STEPS + f"""
+, ms AS (
+  SELECT household_id, export_id, month,
+    CAST(coalesce(sum(CASE WHEN {SPEND} THEN spend END), 0) AS DECIMAL(18,2)) AS expenses,
+    CAST(coalesce(sum(CASE WHEN flow = 'income' THEN amount END), 0) AS DECIMAL(18,2)) AS income,
+    CAST(coalesce(sum(CASE WHEN flow = 'transfer_in' THEN amount END), 0) AS DECIMAL(18,2)) AS transfers
+  FROM ledger WHERE flow IN ('expense', 'refund', 'income', 'transfer_in')
+  GROUP BY household_id, export_id, month
+),
+seq AS (
+  SELECT household_id, export_id,
+    row_number() OVER (PARTITION BY household_id ORDER BY modified_ts, file_path, landed_ts, export_id) AS n
+  FROM qual WHERE qualifies
+),
+pairs AS (
+  SELECT a.household_id, a.export_id AS prev_export_id, b.export_id
+  FROM seq a JOIN seq b ON b.household_id = a.household_id AND b.n = a.n + 1
+),
+before AS (
+  SELECT p.household_id, p.prev_export_id, p.export_id, m.month, m.expenses, m.income, m.transfers
+  FROM pairs p JOIN ms m ON m.export_id = p.prev_export_id
+),
+after AS (
+  SELECT p.household_id, p.prev_export_id, p.export_id, m.month, m.expenses, m.income, m.transfers
+  FROM pairs p JOIN ms m ON m.export_id = p.export_id
+)
+SELECT coalesce(b.household_id, a.household_id) AS household_id,
+  coalesce(b.prev_export_id, a.prev_export_id) AS prev_export_id,
+  coalesce(b.export_id, a.export_id) AS export_id, coalesce(b.month, a.month) AS month,
+  b.expenses AS expenses_before, a.expenses AS expenses_after,
+  b.income AS income_before, a.income AS income_after,
+  b.transfers AS transfers_before, a.transfers AS transfers_after
+FROM before b FULL OUTER JOIN after a
+  ON a.prev_export_id = b.prev_export_id AND a.export_id = b.export_id AND a.month = b.month
+WHERE b.expenses IS DISTINCT FROM a.expenses OR b.income IS DISTINCT FROM a.income
+  OR b.transfers IS DISTINCT FROM a.transfers
+"""
+
 # Query name -> reference SQL, for the queries whose whole result SQL states.
 REFERENCE_SQL = {
     "classified_ledger": CLASSIFIED_LEDGER,
@@ -464,4 +513,5 @@ REFERENCE_SQL = {
     "snapshot_diff": SNAPSHOT_DIFF,
     "late_postings": LATE_POSTINGS,
     "export_validation": EXPORT_VALIDATION,
+    "restated_months": RESTATED_MONTHS,
 }
