@@ -40,6 +40,7 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--tables", required=True)
         p.add_argument("--csv-landing")
         p.add_argument("--master")
+        p.add_argument("--strict-dates", action="store_true", help="fail on a Date no format can read")
         if name in ("build", "refresh"):
             p.add_argument("--out", required=True)
         if name == "refresh":
@@ -50,13 +51,15 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
 
     if args.command == "build":
-        plan = LedgerPlan(spark, _inputs(spark, args), work_dir=new_work_dir(spark, "ledger"))
+        plan = LedgerPlan(
+            spark, _inputs(spark, args), work_dir=new_work_dir(spark, "ledger"), strict_dates=args.strict_dates
+        )
         sizes = build.build_reports(plan, args.out)
         missing = build.households_without_snapshot(plan).count()
         print(f"wrote {sizes.count()} result sizes; households without a qualifying export: {missing}")
         build.stage_counts(plan).where("empty_scope").show(truncate=False)
     elif args.command == "check":
-        plan = LedgerPlan(spark, _inputs(spark, args), work_dir=None)
+        plan = LedgerPlan(spark, _inputs(spark, args), work_dir=None, strict_dates=args.strict_dates)
         build.check_run(plan).show(truncate=False)
     else:
         rules = LedgerInputs.from_folder(spark, args.tables)

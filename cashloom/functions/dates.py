@@ -57,10 +57,18 @@ def _attempt(t: Column, fmt: str) -> Column:
     return F.when(t.rlike(_SHAPES[fmt]), F.try_to_date(t, fmt).cast("timestamp_ntz"))
 
 
-def parse_txn_date(text: Column | str) -> Column:
-    """``timestamp_ntz`` for a parseable Date cell, null for null tokens and bad text."""
+def parse_txn_date(text: Column | str, strict: bool = False) -> Column:
+    """``timestamp_ntz`` for a parseable Date cell, null for null tokens and bad text.
+
+    With ``strict`` a cell that has text but matches no format fails the job
+    (the batch build's strict mode); null tokens stay null.
+    """
     t = strip_space(clean_text(as_col(text)))
-    return F.coalesce(*[_attempt(t, fmt) for fmt in DATE_FORMATS])
+    ts = F.coalesce(*[_attempt(t, fmt) for fmt in DATE_FORMATS])
+    if not strict:
+        return ts
+    bad = t.isNotNull() & ts.isNull()
+    return F.when(bad, F.raise_error(F.concat(F.lit("unparseable Date: "), t)).cast("timestamp_ntz")).otherwise(ts)
 
 
 def month_key(ts: Column | str) -> Column:

@@ -60,9 +60,9 @@ def with_file(lines: DataFrame, export_files: DataFrame) -> DataFrame:
     return lines.join(export_files.select("export_id", "household_id", "header"), "export_id")
 
 
-def typed_columns() -> list[Column]:
+def typed_columns(strict_dates: bool = False) -> list[Column]:
     """Projection from (line + file) rows to the typed ledger columns."""
-    txn_ts = parse_txn_date(bound("txn_date"))
+    txn_ts = parse_txn_date(bound("txn_date"), strict=strict_dates)
     amount = parse_amount(bound("amount"))
     return [
         F.col("household_id"),
@@ -81,11 +81,16 @@ def typed_columns() -> list[Column]:
     ]
 
 
-def type_lines(lines: DataFrame, export_files: DataFrame, keep_raw: bool = False) -> DataFrame:
-    """Typed lines; verbatim repeats are kept (callers de-duplicate where it matters)."""
+def type_lines(
+    lines: DataFrame, export_files: DataFrame, keep_raw: bool = False, strict_dates: bool = False
+) -> DataFrame:
+    """Typed lines; verbatim repeats are kept (callers de-duplicate where it matters).
+
+    ``strict_dates`` makes an unparseable Date fail the job instead of typing as null.
+    """
     joined = with_file(lines, export_files)
     raw = [F.col(c).alias(f"raw_{c}") for c in RAW_COLUMNS] if keep_raw else []
-    return joined.select(*typed_columns(), *raw)
+    return joined.select(*typed_columns(strict_dates), *raw)
 
 
 def ingest_exports(lines: DataFrame, export_files: DataFrame, keep_raw: bool = False) -> DataFrame:

@@ -41,8 +41,10 @@ class LedgerPlan:
         landing_root: str = LANDING_ROOT,
         snapshots: DataFrame | None = None,
         keys: tuple[str, ...] = ("household_id",),
+        strict_dates: bool = False,
     ):
         self.keys = keys
+        self.strict_dates = strict_dates
         self.spark = skew_safe(spark)
         self.inputs = inputs
         self.work_dir = work_dir
@@ -90,7 +92,7 @@ class LedgerPlan:
     def snapshot_lines(self) -> DataFrame:
         """Typed lines of the snapshot files, verbatim repeats included."""
         lines = self.inputs.export_lines.join(self.snapshots.select("export_id"), "export_id", "left_semi")
-        return type_lines(lines, self.inputs.export_files)
+        return type_lines(lines, self.inputs.export_files, strict_dates=self.strict_dates)
 
     @cached_property
     def deduped(self) -> DataFrame:

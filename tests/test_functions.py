@@ -42,6 +42,16 @@ def test_date_spellings(spark, text, want):
     assert one(spark, parse_txn_date, text) == want
 
 
+def test_strict_dates_fail_on_bad_text_only(spark):
+    def strict(c):
+        return parse_txn_date(c, strict=True)
+
+    assert one(spark, strict, "1/5/2026") == dt.datetime(2026, 1, 5)
+    assert one(spark, strict, "NA") is None
+    with pytest.raises(Exception, match="unparseable Date"):
+        one(spark, strict, "2026-02-30")
+
+
 def test_dates_ignore_the_session_time_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
