@@ -1,0 +1 @@
+"""Structured Streaming over the landing area: typed ingest and report refresh."""
