@@ -42,8 +42,10 @@ class LedgerPlan:
         snapshots: DataFrame | None = None,
         keys: tuple[str, ...] = ("household_id",),
         strict_dates: bool = False,
+        stored: tuple[str, ...] = ("deduped", "corrected", "classified_ledger", "flow_cube", "merchant_cube"),
     ):
         self.keys = keys
+        self.stored = stored
         self.strict_dates = strict_dates
         self.spark = skew_safe(spark)
         self.inputs = inputs
@@ -60,12 +62,14 @@ class LedgerPlan:
     def store(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
         """Writes ``df`` once under the work folder and returns the stored table.
 
+        Only the stages named in ``stored`` are written; the others stay lazy.
+
         A table partitioned by month is first range-partitioned on (month,
         household, file, line), so each task writes one or two month folders
         instead of one file per month, and a household-month larger than a
         task is still split by line number.
         """
-        if self.work_dir is None:
+        if self.work_dir is None or name not in self.stored:
             return df
         path = os.path.join(self.work_dir, name)
         if partition_by:
