@@ -93,18 +93,18 @@ def similar_groups(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     text_session(docs.sparkSession)
     docs = keyed(docs)
     sketches = stored(docs.mapInArrow(_sketch(np.zeros(0, np.uint64), percent), SKETCH), "sketches")
-    # One document stands for all with the same shingles.
+    # One document, the node, stands for all with the same shingles.
     classes = stored(
         sketches.filter("n_shingles > 0")
         .groupBy("class")
-        .agg(F.min("doc_id").alias("least_id"), F.min("doc_key").alias("doc_key")),
+        .agg(F.min("doc_id").alias("least_id"), F.min("doc_key").alias("node")),
         "classes",
     )
     keys = _prefix_keys(docs, sketches, classes, percent)
-    members = components(_links(docs, classes, keys, percent))
+    members = components(_links(docs, keys, percent))
 
-    labelled = classes.join(members, F.col("class") == F.col("node"), "left").select(
-        "class", "least_id", F.coalesce("component", "class").alias("component")
+    labelled = classes.join(members, "node", "left").select(
+        "class", "least_id", F.coalesce("component", "node").alias("component")
     )
     least = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
     named = labelled.join(least, "component").select("class", "component_id")
@@ -113,96 +113,97 @@ def similar_groups(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
 
 
 def _prefix_keys(docs: DataFrame, sketches: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """(key, class, n) for prefix shingles that more than one class has."""
-    first = sketches.join(classes.select("class", "doc_key"), ["class", "doc_key"]).dropDuplicates(["class"])
-    first = stored(first.select("class", "doc_key", F.col("n_shingles").alias("n"), "keys"), "prefixes")
-    counts = first.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("docs"))
-    counts = stored(counts.filter("docs > 1"), "prefix-counts")
+    """(key, node, n) for prefix shingles that more than one node has; n is the size of the node's set."""
+    nodes = classes.select(F.col("node").alias("doc_key"))
+    first = sketches.join(nodes, "doc_key", "left_semi").dropDuplicates(["doc_key"])
+    first = stored(first.select(F.col("doc_key").alias("node"), F.col("n_shingles").alias("n"), "keys"), "prefixes")
+    counts = stored(_shared(first), "prefix-counts")
     total = first.agg(F.sum(F.size("keys"))).first()[0] or 0
-    hot = counts.filter(F.col("docs") > max(LEAST_HOT, HOT_SHARE * total)).select("key")
+    hot = counts.filter(F.col("nodes") > max(LEAST_HOT, HOT_SHARE * total)).select("key")
     hot_keys = np.array([r.key for r in hot.collect()], np.int64)
 
-    keys = first.select(F.explode("keys").alias("key"), "class", "doc_key", "n")
     if len(hot_keys):
-        changed = keys.join(hot, "key", "left_semi").select("class", "doc_key").distinct()
-        again = docs.join(changed.select("doc_key"), "doc_key", "left_semi").dropDuplicates(["doc_key"])
+        changed = first.select("node", F.explode("keys").alias("key")).join(hot, "key", "left_semi")
+        changed = stored(changed.select("node").distinct(), "late-hot-nodes")
+        again = docs.join(changed.withColumnRenamed("node", "doc_key"), "doc_key", "left_semi").dropDuplicates(["doc_key"])
         again = again.mapInArrow(_sketch(hot_keys.view(np.uint64), percent), SKETCH)
-        again = again.select(F.explode("keys").alias("key"), "class", "doc_key", F.col("n_shingles").alias("n"))
-        keys = stored(keys.join(changed, "class", "left_anti").unionByName(again), "late-hot-prefixes")
-        counts = keys.groupBy("key").agg(F.count("*").alias("docs")).filter("docs > 1")
-    return stored(keys.join(counts, "key", "left_semi").select("key", "class", "n"), "shared-keys")
+        again = again.select(F.col("doc_key").alias("node"), F.col("n_shingles").alias("n"), "keys")
+        first = stored(first.join(changed, "node", "left_anti").union(again), "prefixes")
+        counts = stored(_shared(first), "prefix-counts")
+    keys = first.select(F.explode("keys").alias("key"), "node", "n")
+    return stored(keys.join(counts, "key", "left_semi").select("key", "node", "n"), "shared-keys")
 
 
-def _links(docs: DataFrame, classes: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
-    """Links that connect all similar classes.
+def _shared(prefixes: DataFrame) -> DataFrame:
+    counts = prefixes.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("nodes"))
+    return counts.filter("nodes > 1")
 
-    First the classes of a key are compared with one of them only, which joins large groups of
-    near copies at a cost in proportion to their size.  Then only classes of a key that are not
+
+def _links(docs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all similar nodes.
+
+    First the nodes of a key are compared with one of them only, which joins large groups of
+    near copies at a cost in proportion to their size.  Then only nodes of a key that are not
     yet connected are compared with each other.
     """
+    sizes = keys.select("node", "n").distinct()
+    wanted = sizes.select(F.col("node").alias("doc_key"))
+    texts = docs.join(wanted, "doc_key", "left_semi").dropDuplicates(["doc_key"])
+    texts = stored(texts.select(F.col("doc_key").alias("node"), "text").join(sizes, "node"), "candidate-texts")
+    sizes = texts.select("node", "n")
+
     close = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
-    found, open_keys, seen = None, keys.withColumn("component", F.col("class")), None
+    found, open_keys, seen = None, keys.withColumn("component", F.col("node")), None
     for centre in (F.min, F.max):
         groups = open_keys.groupBy("key").agg(
-            centre(F.struct("class", "n")).alias("centre"), F.min("component").alias("low"), F.max("component").alias("high")
+            centre("node").alias("a"), F.min("component").alias("low"), F.max("component").alias("high")
         )
-        stars = open_keys.join(groups.filter("low != high").select("key", "centre"), "key").select(
-            F.col("centre.class").alias("a"), F.col("centre.n").alias("n"), F.col("class").alias("b"), F.col("n").alias("m")
-        )
-        pairs = stars.filter("a != b").filter(close).select("a", "b").distinct()
+        groups = stored(groups.filter("low != high").select("key", "a"), "open-groups")
+        stars = open_keys.join(groups, "key").select("a", F.col("node").alias("b"), F.col("n").alias("m"))
+        pairs = stars.filter("a != b").distinct().join(sizes.withColumnRenamed("node", "a"), "a")
+        pairs = pairs.filter(close).select("a", "b")
         pairs = stored(pairs if seen is None else pairs.join(seen, ["a", "b"], "left_anti"), "pairs")
-        links = _search(docs, classes, pairs, percent)
+        links = _search(texts, pairs, percent)
         seen = pairs if seen is None else seen.union(pairs)
         found = links if found is None else found.union(links)
-        labels = components(found)
-        open_keys = keys.join(labels, F.col("class") == F.col("node"), "left").select(
-            "key", "class", "n", F.coalesce("component", "class").alias("component")
+        open_keys = keys.join(components(found), "node", "left").select(
+            "key", "node", "n", F.coalesce("component", "node").alias("component")
         )
         open_keys = stored(open_keys, "open-keys")
 
     mixed = open_keys.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    rest = open_keys.join(mixed.filter("low != high").select("key"), "key", "left_semi")
-    other = rest.select("key", F.col("class").alias("b"), F.col("n").alias("m"), F.col("component").alias("c"))
-    pairs = rest.join(other, "key").filter("component < c").filter(close).select(F.col("class").alias("a"), "b").distinct()
+    mixed = stored(mixed.filter("low != high").select("key"), "mixed-keys")
+    rest = stored(open_keys.join(mixed, "key", "left_semi"), "rest-keys")
+    other = rest.select("key", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("c"))
+    pairs = rest.join(other, "key").filter("component < c").filter(close).select(F.col("node").alias("a"), "b").distinct()
     seen = seen.union(seen.select("b", "a"))
-    return found.union(_search(docs, classes, pairs.join(seen, ["a", "b"], "left_anti"), percent))
+    return found.union(_search(texts, pairs.join(seen, ["a", "b"], "left_anti"), percent))
 
 
-def _search(docs: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def _search(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar; each ``a`` searches its candidates ``b`` in blocks."""
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, ends = utf8(batch.column("text"))
-            sets = [shingle_set(data[s:e]).tobytes() for s, e in zip(ends[:-1], ends[1:])]
-            yield record_batch(pa.schema([("class", pa.binary()), ("set", pa.binary())]), batch.column("class"), sets)
-
-    wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-    wanted = classes.join(wanted, "class").select("class", "doc_key")
-    texts = docs.join(wanted, "doc_key").dropDuplicates(["class"]).select("class", "text")
-    sets = stored(texts.mapInArrow(build, "class binary, set binary"), "sets")
-
     block = F.pmod(F.xxhash64("b"), F.greatest(F.lit(1), F.ceil(F.col("size") / SEARCH_SETS)))
-    sizes = pairs.groupBy("a").agg(F.count("*").alias("size"))
-    dealt = stored(pairs.join(sizes, "a").select("a", "b", block.alias("block")), "dealt-pairs")
-    queries = dealt.select("a", "block").distinct().join(sets, F.col("a") == F.col("class"))
-    candidates = dealt.join(sets, F.col("b") == F.col("class"))
-    rows = queries.select("a", "block", F.lit(None).cast("binary").alias("b"), "set").union(
-        candidates.select("a", "block", "b", "set")
+    counts = pairs.groupBy("a").agg(F.count("*").alias("size"))
+    dealt = stored(pairs.join(counts, "a").select("a", "b", block.alias("block")), "dealt-pairs")
+    queries = dealt.select("a", "block").distinct().join(texts, F.col("a") == F.col("node"))
+    candidates = dealt.join(texts, F.col("b") == F.col("node"))
+    rows = queries.select("a", "block", F.lit(None).cast("long").alias("b"), "text").union(
+        candidates.select("a", "block", "b", "text")
     )
-    # A null b sorts first: the query's own set comes before its candidates.
+    # A null b sorts first: the query's own text comes before its candidates.
     rows = rows.repartition("a", "block").sortWithinPartitions("a", "block", "b")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stream = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         for (a, _), group in groupby(stream, key=lambda row: row[:2]):
-            query = np.frombuffer(next(group)[3], np.uint64)
+            query = shingle_set(np.frombuffer(next(group)[3].encode(), np.uint8))
             for own in _blocks(group):
-                hits = overlap_search(query, [np.frombuffer(row[3], np.uint64) for row in own], percent)
+                sets = [shingle_set(np.frombuffer(row[3].encode(), np.uint8)) for row in own]
+                hits = overlap_search(query, sets, percent)
                 yield record_batch(schema, [a] * len(hits), [own[i][2] for i in hits])
 
-    schema = pa.schema([("a", pa.binary()), ("b", pa.binary())])
-    return stored(rows.mapInArrow(search, "a binary, b binary"), "similar-pairs")
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+    return stored(rows.mapInArrow(search, "a long, b long"), "similar-pairs")
 
 
 def _blocks(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
