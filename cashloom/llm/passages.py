@@ -9,7 +9,8 @@ under enough functions are joined, and the passages in them are compared shingle
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -60,10 +61,12 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: flo
     width = min_words - SHINGLE_WORDS + 1
     windows = stored(docs.mapInArrow(_windows(width), WINDOWS), "windows")
     first = F.min(F.struct("doc_id", "doc_key", "low", "high")).alias("first")
+    # Stored on its own, so that the join below can split a minimum that many texts share.
     groups = windows.groupBy("value").agg(F.count("*").alias("n"), first).filter("n > 1").select("value", "first")
+    groups = stored(groups, "shared-minima")
     met = windows.join(groups, "value").filter("doc_key != first.doc_key")
     overlaps = met.groupBy("doc_key", "doc_id", F.col("first.doc_key").alias("other_key"), F.col("first.doc_id").alias("other_id")).agg(
-        F.collect_set(F.struct("function", "low", "high", F.col("first.low").alias("low2"), F.col("first.high").alias("high2"))).alias("met")
+        F.collect_list(F.struct("function", "low", "high", F.col("first.low").alias("low2"), F.col("first.high").alias("high2"))).alias("met")
     )
     pairs = stored(overlaps.mapInArrow(_join_intervals(width), PAIR), "passage-pairs")
 
@@ -113,36 +116,50 @@ def _windows(width: int):
     return find
 
 
-def interval_join(met: list[tuple[int, int, int, int, int]], width: int) -> list[tuple[int, int, int, int]]:
-    """Widest regions (low, high, low2, high2) in which windows of ``AGREEING`` hash functions overlap in both texts."""
-    regions, active = [], []
-    for window in sorted(met, key=lambda w: w[1]):
-        function, low, high, low2, high2 = window
-        active = [w for w in active if w[2] - low + 1 >= width]
-        functions, region = {function}, (low, high, low2, high2)
-        for w in sorted(active, key=lambda w: w[1] - w[2]):
-            both = max(region[0], w[1]), min(region[1], w[2]), max(region[2], w[3]), min(region[3], w[4])
-            if w[0] not in functions and both[1] - both[0] + 1 >= width and both[3] - both[2] + 1 >= width:
-                functions.add(w[0])
-                region = both
-            if len(functions) == AGREEING:
-                regions.append(region)
-                break
-        active.append(window)
-    widest: list[tuple[int, int, int, int]] = []
-    for r in sorted(set(regions), key=lambda r: r[0] - r[1]):
-        if not any(w[0] <= r[0] and r[1] <= w[1] and w[2] <= r[2] and r[3] <= w[3] for w in widest):
-            widest.append(r)
-    return widest
+def widest(windows: Iterable[tuple]) -> list[tuple]:
+    """The (low, high, low2, high2) that lie in no other one in both texts, widest first."""
+    out: list[tuple] = []
+    for w in sorted(windows, key=lambda w: w[0] - w[1]):
+        if not any(o[0] <= w[0] and w[1] <= o[1] and o[2] <= w[2] and w[3] <= o[3] for o in out):
+            out.append(w)
+    return out
+
+
+def interval_join(met: dict[int, set[tuple]], width: int) -> list[tuple]:
+    """Widest regions in which windows of ``AGREEING`` hash functions overlap in both texts.
+
+    ``met`` has each function's windows (low, high, low2, high2).  A window inside another one of
+    its function adds no region, so only the widest are joined.
+    """
+    regions, by_function = set(), [widest(found) for found in met.values()]
+    for functions in combinations(by_function, AGREEING):
+        joined = functions[0]
+        for other in functions[1:]:
+            joined = [
+                both
+                for a in joined
+                for b in other
+                if (both := (max(a[0], b[0]), min(a[1], b[1]), max(a[2], b[2]), min(a[3], b[3])))
+                and both[1] - both[0] + 1 >= width
+                and both[3] - both[2] + 1 >= width
+            ]
+        regions.update(joined)
+    return widest(regions)
 
 
 def _join_intervals(width: int):
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
-                regions = interval_join([tuple(w.values()) for w in row["met"]], width)
-                rows += [(row["doc_key"], row["doc_id"], row["other_key"], row["other_id"], *r) for r in regions]
+            rows, met = [], batch.column("met")
+            fields = [x.to_pylist() for x in met.flatten().flatten()]
+            windows, first = list(zip(fields[0], zip(*fields[1:]))), met.offsets[0].as_py()
+            pairs = zip(*(batch.column(c).to_pylist() for c in ("doc_key", "doc_id", "other_key", "other_id")))
+            for pair, low, high in zip(pairs, met.offsets[:-1].to_pylist(), met.offsets[1:].to_pylist()):
+                by_function: dict[int, set[tuple]] = {}
+                for function, window in windows[low - first : high - first]:
+                    by_function.setdefault(function, set()).add(window)
+                if len(by_function) >= AGREEING:
+                    rows += [(*pair, *region) for region in interval_join(by_function, width)]
             yield record_batch(schema, *(zip(*rows) if rows else [[]] * 8))
 
     keys = [(n, pa.int64()) for n in ("doc_key", "doc_id", "other_key", "other_id")]
