@@ -15,9 +15,9 @@ from cashloom.llm.tables import record_batch, slices, text_session, utf8
 
 THRESHOLD = 0.3
 # Labelled texts of each kind to learn from, and the longest text taken, in bytes.
-TOXIC_TEXTS = 1500
-CLEAN_TEXTS = 3000
-LEARNED_BYTES = 16_000
+TOXIC_TEXTS = 1000
+CLEAN_TEXTS = 2000
+LEARNED_BYTES = 8_000
 # Words with a vector of their own: those that most tell toxic from clean texts.
 VOCABULARY = 1_000
 UPDATES = 200
@@ -89,7 +89,8 @@ def train(sample: list[tuple[str, int]]) -> ToxicityModel:
     chosen = chosen[(labels[text[chosen]] == 0) | (place[place < TEXT_WINDOWS] == 0)]
     fit(network, table, steps[chosen], labels[text[chosen]], UPDATES)
     model = ToxicityModel(network)
-    model.slope, model.offset = _line(model.highest(table).astype(float), labels)
+    highest = [model.highest(word_table(data, ends[a : b + 1])) for a, b in slices(ends)]
+    model.slope, model.offset = _line(np.concatenate(highest).astype(float), labels)
     return model
 
 
