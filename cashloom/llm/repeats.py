@@ -37,7 +37,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     shorter than ``length`` have no spans.
     """
     anchors = stored(docs.mapInArrow(_find_anchors(length), ANCHORS), "anchors")
+    # Stored on its own, so that the join below can split an anchor that many texts share.
     again = anchors.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
+    again = stored(again, "repeated-anchors")
     shared = stored(anchors.join(again, "anchor", "left_semi"), "shared-anchors")
 
     place = F.struct("doc_id", "doc_key", "begin", "windows")
