@@ -45,8 +45,8 @@ def enough(confidence: float = CONFIDENCE) -> float:
 class ProjectionTree:
     """A kd-tree over projected vectors that yields its leaves by distance from a query."""
 
-    def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        self.ids, self.vectors = ids, vectors
         # The same projection everywhere, whatever the block.
         self.projection = np.random.default_rng(7).standard_normal((vectors.shape[1], DIMENSIONS))
         self.points = vectors @ self.projection
@@ -82,14 +82,12 @@ class ProjectionTree:
         """Rows and true distances of the ``k`` best vectors seen before the stopping test holds."""
         rows, distances = np.zeros(0, np.int64), np.zeros(0)
         for projected, leaf in self.near(query @ self.projection):
-            if len(rows) >= k and projected >= stop * distances[k - 1] ** 2:
+            if len(rows) >= k and projected > stop * distances[k - 1] ** 2:
                 break
             leaf = leaf[leaf != own_row] if own_row is not None else leaf
             rows = np.concatenate([rows, leaf])
             distances = np.concatenate([distances, np.sqrt(((self.vectors[leaf] - query) ** 2).sum(axis=1))])
-            best = np.argsort(distances, kind="stable")
-            # Ties at the last place stay, so that the smaller id can win.
-            best = best[distances[best] <= distances[best[min(k, len(best)) - 1]]] if len(best) else best
+            best = np.lexsort((self.ids[rows], distances))[:k]
             rows, distances = rows[best], distances[best]
         return rows, distances
 
@@ -128,12 +126,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -> DataFr
     def search(index: pa.Table, ask: pa.Table) -> pa.Table:
         if not index.num_rows or not ask.num_rows:
             return schema.empty_table()
-        ids, tree = index.column("vec_id").to_numpy(), ProjectionTree(_matrix(index))
+        ids = index.column("vec_id").to_numpy()
+        tree = ProjectionTree(ids, _matrix(index))
         row_of, out = {v: i for i, v in enumerate(ids.tolist())}, []
         for query_id, query in zip(ask.column("vec_id").to_pylist(), _matrix(ask)):
             rows, distances = tree.search(query, row_of.get(query_id), k, stop)
-            order = np.lexsort((ids[rows], distances))[:k]
-            out += zip([query_id] * len(order), ids[rows[order]].tolist(), distances[order].tolist())
+            out += zip([query_id] * len(rows), ids[rows].tolist(), distances.tolist())
         return pa.Table.from_batches([record_batch(schema, *(zip(*out) if out else [[]] * 3))])
 
     schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
