@@ -15,7 +15,7 @@ from math import ceil, log2
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashloom.llm.components import components
@@ -152,7 +152,7 @@ def _links(docs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
     texts = stored(texts.select(F.col("doc_key").alias("node"), "text").join(sizes, "node"), "candidate-texts")
     sizes = texts.select("node", "n")
 
-    close = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
+    enough = _enough_common(percent)
     found, open_keys, seen = None, keys.withColumn("component", F.col("node")), None
     for centre in (F.min, F.max):
         groups = open_keys.groupBy("key").agg(
@@ -160,8 +160,8 @@ def _links(docs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
         )
         groups = stored(groups.filter("low != high").select("key", "a"), "open-groups")
         stars = open_keys.join(groups, "key").select("a", F.col("node").alias("b"), F.col("n").alias("m"))
-        pairs = stars.filter("a != b").distinct().join(sizes.withColumnRenamed("node", "a"), "a")
-        pairs = pairs.filter(close).select("a", "b")
+        pairs = stars.filter("a != b").groupBy("a", "b", "m").agg(F.count("*").alias("common"))
+        pairs = pairs.join(sizes.withColumnRenamed("node", "a"), "a").filter(enough).select("a", "b")
         pairs = stored(pairs if seen is None else pairs.join(seen, ["a", "b"], "left_anti"), "pairs")
         links = _search(texts, pairs, percent)
         seen = pairs if seen is None else seen.union(pairs)
@@ -175,11 +175,24 @@ def _links(docs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
     mixed = stored(mixed.filter("low != high").select("key"), "mixed-keys")
     rest = stored(open_keys.join(mixed, "key", "left_semi"), "rest-keys")
     other = rest.select("key", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("c"))
-    pairs = rest.join(other, "key").filter("component < c").filter(close).select(F.col("node").alias("a"), "b").distinct()
+    pairs = rest.join(other, "key").filter("component < c").groupBy(F.col("node").alias("a"), "b", "n", "m")
+    pairs = pairs.agg(F.count("*").alias("common")).filter(enough).select("a", "b")
     seen = seen.union(seen.select("b", "a"))
     return found.union(_search(texts, pairs.join(seen, ["a", "b"], "left_anti"), percent))
 
 
+def _enough_common(percent: int) -> Column:
+    """Whether sets of ``n`` and ``m`` shingles with ``common`` prefix shingles can be similar.
+
+    The prefix that ends first in the common order lacks at most as many shingles of the other
+    set as the required overlap allows.
+    """
+    overlap = F.ceil(percent * (F.col("n") + F.col("m")) / (100 + percent))
+    least = overlap - F.ceil(F.greatest("n", "m") * percent / 100) + 1
+    close = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
+    return close & (F.col("common") >= least)
+
+
 def _search(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar; each ``a`` searches its candidates ``b`` in blocks."""
     block = F.pmod(F.xxhash64("b"), F.greatest(F.lit(1), F.ceil(F.col("size") / SEARCH_SETS)))
