@@ -31,7 +31,7 @@ DATE_FORMATS = (
     "MMMM d, yyyy",
 )
 
-_DATETIME_RE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
+_DATETIME_RE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])$"
 
 # Digit shape of each date-only format: a cheap test that keeps the parser
 # (which throws on every mismatch) away from text it cannot read.

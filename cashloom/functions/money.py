@@ -9,8 +9,9 @@ from cashloom.functions.text import as_col, clean_text, strip_space
 
 MONEY = "decimal(18,2)"
 
-# A plain decimal number: optional sign, digits, optional fraction, optional exponent.
-AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# A plain decimal number: optional sign, digits, optional point and fraction, optional exponent.
+# A number must start with a digit, so ".5" is no amount while "5." is.
+AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
 
 
 def parse_amount(text: Column | str) -> Column:

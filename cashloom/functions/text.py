@@ -20,8 +20,8 @@ def clean_text(c: Column | str) -> Column:
 
 
 def strip_space(c: Column | str) -> Column:
-    """Removes surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(as_col(c), r"^\s+|\s+$", "")
+    """Removes surrounding white space, non-breaking and other Unicode spaces included."""
+    return F.regexp_replace(as_col(c), r"(?U)^\s+|\s+$", "")
 
 
 def contains_any(text: Column, needles: Column) -> Column:

@@ -224,8 +224,10 @@ def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_reports(spark: SparkSession, folder: str) -> DataFrame:
-    plan = _plan(spark, folder)
-    return build.build_reports(plan, new_work_dir(spark, "reports"))
+    plan, out = _plan(spark, folder), new_work_dir(spark, "reports")
+    sizes = build.build_reports(plan, out)
+    plan.reports_dir = out
+    return sizes
 
 
 def check_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,9 +235,13 @@ def check_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _built(spark: SparkSession, folder: str) -> str:
-    out = new_work_dir(spark, "reports")
-    build.build_reports(_plan(spark, folder), out)
-    return out
+    """Folder of the plan's stored reports, written on first use."""
+    plan = _plan(spark, folder)
+    if plan.reports_dir is None:
+        out = new_work_dir(spark, "reports")
+        build.build_reports(plan, out)
+        plan.reports_dir = out
+    return plan.reports_dir
 
 
 def report_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,7 +253,9 @@ def report_document(spark: SparkSession, folder: str) -> DataFrame:
     """Writes one JSON document per household from the stored results and returns the documents."""
     out = _built(spark, folder)
     docs = report_documents({name: read_result(spark, out, name) for name in RESULTS})
-    path = os.path.join(out, "documents")
+    # Households whose snapshot gives no rows have an empty document.
+    docs = _plan(spark, folder).snapshots.select("household_id").join(docs, "household_id", "left")
+    path = os.path.join(new_work_dir(spark, "documents"), "documents")
     write_documents(docs, path)
     return spark.read.schema(docs.schema).json(path)
 

@@ -21,6 +21,7 @@ import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cashloom.operators.classify import correct_lines, label_lines
 from cashloom.operators.dedup import dedup_first
@@ -28,7 +29,7 @@ from cashloom.operators.ingest import type_lines
 from cashloom.operators.profiles import household_profiles
 from cashloom.operators.reports import flow_cube, merchant_cube
 from cashloom.operators.snapshots import LANDING_ROOT, latest_snapshot
-from cashloom.sources.tables import LedgerInputs
+from cashloom.sources.tables import SCHEMAS, LedgerInputs
 from cashloom.session import new_work_dir, skew_safe
 
 
@@ -52,6 +53,7 @@ class LedgerPlan:
         self.work_dir = work_dir
         self.landing_root = landing_root
         self._snapshots = snapshots
+        self.reports_dir: str | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, materialize: bool = True, **kw) -> "LedgerPlan":
@@ -128,12 +130,20 @@ class LedgerPlan:
         )
 
 
-_PLANS: dict[tuple, LedgerPlan] = {}
+_PLANS: dict[tuple, tuple[tuple, LedgerPlan]] = {}
+
+
+def tables_version(spark: SparkSession, folder: str) -> tuple:
+    """A summary of the names, sizes and modification times of the input tables' files."""
+    paths = [f"{folder}/{name}.parquet" for name in SCHEMAS]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    mark = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    return tuple(files.agg(F.count("*"), F.sum(mark)).first())
 
 
 def plan_for(spark: SparkSession, folder: str) -> LedgerPlan:
-    """The session's stored plan for the tables in ``folder``, built on first use."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
-    if key not in _PLANS:
-        _PLANS[key] = LedgerPlan.from_folder(spark, folder)
-    return _PLANS[key]
+    """The session's stored plan for the tables in ``folder``, built again when a table's files change."""
+    key, version = (spark.sparkContext.applicationId, folder), tables_version(spark, folder)
+    if key not in _PLANS or _PLANS[key][0] != version:
+        _PLANS[key] = version, LedgerPlan.from_folder(spark, folder)
+    return _PLANS[key][1]

@@ -11,7 +11,9 @@ real exports:
   in order by one task;
 * the first record of a file is its header, and every cell is bound to a
   column by that header's names, so files with and without
-  ``Original Statement`` (or with columns in another order) read alike.
+  ``Original Statement`` (or with columns in another order) read alike;
+* the widest header sets the number of cells read, and blank header cells keep
+  their place.
 """
 
 from __future__ import annotations
@@ -34,8 +36,6 @@ HEADER_COLUMNS = {
     "Tags": "tags",
 }
 
-MAX_COLUMNS = 32
-
 
 def _relative(path: Column, root_path: str) -> Column:
     """The part of a listed file URI below the root folder, URL-decoded."""
@@ -65,9 +65,19 @@ def export_id(path: Column, modified: Column) -> Column:
     return F.xxhash64(path, modified)
 
 
-def read_landing(
-    spark: SparkSession, root: str, landing_root: str = "/landing", max_columns: int = MAX_COLUMNS
-) -> tuple[DataFrame, DataFrame]:
+def header_width(spark: SparkSession, root: str) -> int:
+    """Most cells that the first line of any file under ``root`` can hold; quoted commas count too."""
+    lines = (
+        spark.read.option("recursiveFileLookup", "true")
+        .text(root)
+        .select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"), "value")
+    )
+    cells = F.size(F.split("value", ",", -1))
+    first = lines.groupBy("file").agg(F.min(F.struct("at", cells.alias("cells"))).alias("line"))
+    return first.agg(F.max("line.cells")).first()[0] or 1
+
+
+def read_landing(spark: SparkSession, root: str, landing_root: str = "/landing") -> tuple[DataFrame, DataFrame]:
     """(export_files, export_lines) for every file under ``root``."""
     root_path = _root_path(root)
     listing = (
@@ -89,7 +99,8 @@ def read_landing(
         _plain_uri(F.col("path")).alias("_uri"),
     )
 
-    schema = ", ".join(f"c{i} string" for i in range(max_columns))
+    width = header_width(spark, root)
+    schema = ", ".join(f"c{i} string" for i in range(width))
     cells = (
         spark.read.schema(schema)
         .option("header", "false")
@@ -101,9 +112,10 @@ def read_landing(
     )
     record = F.row_number().over(Window.partitionBy("_uri").orderBy("_mid")) - 1
     cells = cells.withColumn("_record", record)
-    values = F.array(*[F.col(f"c{i}") for i in range(max_columns)])
+    values = F.array(*[F.col(f"c{i}") for i in range(width)])
+    last = F.coalesce(F.array_max(F.transform(values, lambda v, i: F.when(v.isNotNull(), i + 1))), F.lit(0))
     headers = cells.where(F.col("_record") == 0).select(
-        "_uri", F.filter(values, lambda v: v.isNotNull()).alias("header")
+        "_uri", F.slice(F.transform(values, lambda v: F.coalesce(v, F.lit(""))), F.lit(1), last).alias("header")
     )
     files = files.join(headers, "_uri", "left").withColumn(
         "header", F.coalesce("header", F.array().cast("array<string>"))

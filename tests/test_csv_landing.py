@@ -54,3 +54,14 @@ def test_landing_folder_reads_by_header_name(spark, tmp_path):
     plan = LedgerPlan(spark, LedgerInputs(t.households, files, lines, t.override_rules, t.income_rules, t.transfer_rules))
     flows = sorted((r.line_no, r.flow) for r in plan.ledger.collect())
     assert flows == [(1, "expense"), (2, "expense"), (3, "income")]
+
+
+def test_blank_header_cells_and_wide_files_keep_their_columns(spark, tmp_path):
+    # Made-up exports: one with a blank header cell, one with 35 leading columns of no use here.
+    root = str(tmp_path / "landing")
+    write(os.path.join(root, "1", "transactions-blank.csv"), "Date,Merchant,,Category,Account,Amount\n2026-01-02,Shop,x,Groceries,Card,-5\n")
+    extra = ",".join(f"Extra {i}" for i in range(35))
+    write(os.path.join(root, "1", "transactions-wide.csv"), f"{extra},Date,Merchant,Category,Account,Amount\n{',' * 35}2026-01-02,Shop,Groceries,Card,-5\n")
+    _, lines = read_landing(spark, root)
+    got = [(r.txn_date, r.merchant, r.category, r.account, r.amount) for r in lines.collect()]
+    assert got == [("2026-01-02", "Shop", "Groceries", "Card", "-5")] * 2
