@@ -24,7 +24,8 @@ from cashloom.llm.tables import keyed, record_batch, slices, stored, text_sessio
 
 SIMILARITY = 80
 # A prefix shingle with more than this share of all prefix entries moves to the end of the
-# order; at most 1 / HOT_SHARE shingles can have it, which bounds the list sent to the tasks.
+# order.  Shingles outside the prefixes are held to the same count, so about 5 / HOT_SHARE shingles
+# can reach it, which bounds the list sent to the tasks.
 HOT_SHARE = 1e-5
 LEAST_HOT = 100
 # Sets that one search looks through; more candidates of a document are dealt to further searches.
@@ -119,21 +120,33 @@ def _prefix_keys(docs: DataFrame, sketches: DataFrame, classes: DataFrame, perce
     first = stored(first.select(F.col("doc_key").alias("node"), F.col("n_shingles").alias("n"), "keys"), "prefixes")
     counts = stored(_shared(first), "prefix-counts")
     total = first.agg(F.sum(F.size("keys"))).first()[0] or 0
-    hot = counts.filter(F.col("nodes") > max(LEAST_HOT, HOT_SHARE * total)).select("key")
-    hot_keys = np.array([r.key for r in hot.collect()], np.int64)
+    many = F.col("nodes") > max(LEAST_HOT, HOT_SHARE * total)
+    texts = docs.dropDuplicates(["doc_key"])
+
+    def again(nodes: DataFrame, hot: np.ndarray, percent: int) -> DataFrame:
+        chosen = texts.join(nodes.withColumnRenamed("node", "doc_key"), "doc_key", "left_semi")
+        sketched = chosen.mapInArrow(_sketch(hot, percent), SKETCH)
+        return sketched.select(F.col("doc_key").alias("node"), F.col("n_shingles").alias("n"), "keys")
 
+    # Texts with a frequent prefix shingle are counted whole: what they share lies outside the prefix too.
+    crowded = _having(first, counts.filter(many).select("key"), "crowded-nodes")
+    hot = stored(_shared(again(crowded, np.zeros(0, np.uint64), 0)).filter(many).select("key"), "hot-keys")
+    hot_keys = np.array([r.key for r in hot.collect()], np.int64)
     if len(hot_keys):
-        changed = first.select("node", F.explode("keys").alias("key")).join(hot, "key", "left_semi")
-        changed = stored(changed.select("node").distinct(), "late-hot-nodes")
-        again = docs.join(changed.withColumnRenamed("node", "doc_key"), "doc_key", "left_semi").dropDuplicates(["doc_key"])
-        again = again.mapInArrow(_sketch(hot_keys.view(np.uint64), percent), SKETCH)
-        again = again.select(F.col("doc_key").alias("node"), F.col("n_shingles").alias("n"), "keys")
-        first = stored(first.join(changed, "node", "left_anti").union(again), "prefixes")
+        changed = _having(first, hot, "late-hot-nodes")
+        late = again(changed, hot_keys.view(np.uint64), percent)
+        first = stored(first.join(changed, "node", "left_anti").union(late), "prefixes")
         counts = stored(_shared(first), "prefix-counts")
     keys = first.select(F.explode("keys").alias("key"), "node", "n")
     return stored(keys.join(counts, "key", "left_semi").select("key", "node", "n"), "shared-keys")
 
 
+def _having(prefixes: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """The nodes that have one of ``keys``."""
+    each = prefixes.select("node", F.explode("keys").alias("key"))
+    return stored(each.join(keys, "key", "left_semi").select("node").distinct(), name)
+
+
 def _shared(prefixes: DataFrame) -> DataFrame:
     counts = prefixes.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("nodes"))
     return counts.filter("nodes > 1")
