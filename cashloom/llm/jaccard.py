@@ -114,7 +114,11 @@ def similar_groups(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
 
 
 def _prefix_keys(docs: DataFrame, sketches: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """(key, node, n) for prefix shingles that more than one node has; n is the size of the node's set."""
+    """(key, node, n, at, draw) for prefix shingles that more than one node has.
+
+    n is the size of the node's set, ``at`` the place of the shingle in its prefix, and ``draw`` how
+    many nodes its shingles lead to: in a group of edited copies the text they derive from has most.
+    """
     nodes = classes.select(F.col("node").alias("doc_key"))
     first = sketches.join(nodes, "doc_key", "left_semi").dropDuplicates(["doc_key"])
     first = stored(first.select(F.col("doc_key").alias("node"), F.col("n_shingles").alias("n"), "keys"), "prefixes")
@@ -137,8 +141,9 @@ def _prefix_keys(docs: DataFrame, sketches: DataFrame, classes: DataFrame, perce
         late = again(changed, hot_keys.view(np.uint64), percent)
         first = stored(first.join(changed, "node", "left_anti").union(late), "prefixes")
         counts = stored(_shared(first), "prefix-counts")
-    keys = first.select(F.explode("keys").alias("key"), "node", "n")
-    return stored(keys.join(counts, "key", "left_semi").select("key", "node", "n"), "shared-keys")
+    keys = first.select(F.posexplode("keys").alias("at", "key"), "node", "n").join(counts, "key")
+    drawn = keys.groupBy("node").agg(F.sum("nodes").alias("draw"))
+    return stored(keys.join(drawn, "node").select("key", "node", "n", "at", "draw"), "shared-keys")
 
 
 def _having(prefixes: DataFrame, keys: DataFrame, name: str) -> DataFrame:
@@ -155,9 +160,9 @@ def _shared(prefixes: DataFrame) -> DataFrame:
 def _links(docs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
     """Links that connect all similar nodes.
 
-    First the nodes of a key are compared with one of them only, which joins large groups of
-    near copies at a cost in proportion to their size.  Then only nodes of a key that are not
-    yet connected are compared with each other.
+    First the nodes of a key are compared with one of them only, the one with the greatest draw and
+    then another, which joins large groups of near copies at a cost in proportion to their size.
+    Then only nodes of a key that are not yet connected are compared with each other.
     """
     sizes = keys.select("node", "n").distinct()
     wanted = sizes.select(F.col("node").alias("doc_key"))
@@ -167,9 +172,9 @@ def _links(docs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
 
     enough = _enough_common(percent)
     found, open_keys, seen = None, keys.withColumn("component", F.col("node")), None
-    for centre in (F.min, F.max):
+    for centre in (F.max_by("node", F.struct("draw", "node")), F.min("node")):
         groups = open_keys.groupBy("key").agg(
-            centre("node").alias("a"), F.min("component").alias("low"), F.max("component").alias("high")
+            centre.alias("a"), F.min("component").alias("low"), F.max("component").alias("high")
         )
         groups = stored(groups.filter("low != high").select("key", "a"), "open-groups")
         stars = open_keys.join(groups, "key").select("a", F.col("node").alias("b"), F.col("n").alias("m"))
@@ -180,28 +185,41 @@ def _links(docs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
         seen = pairs if seen is None else seen.union(pairs)
         found = links if found is None else found.union(links)
         open_keys = keys.join(components(found), "node", "left").select(
-            "key", "node", "n", F.coalesce("component", "node").alias("component")
+            "key", "node", "n", "at", F.coalesce("component", "node").alias("component")
         )
         open_keys = stored(open_keys, "open-keys")
 
     mixed = open_keys.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     mixed = stored(mixed.filter("low != high").select("key"), "mixed-keys")
     rest = stored(open_keys.join(mixed, "key", "left_semi"), "rest-keys")
-    other = rest.select("key", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("c"))
-    pairs = rest.join(other, "key").filter("component < c").groupBy(F.col("node").alias("a"), "b", "n", "m")
-    pairs = pairs.agg(F.count("*").alias("common")).filter(enough).select("a", "b")
+    other = rest.select("key", F.col("node").alias("b"), F.col("n").alias("m"), "at", F.col("component").alias("c"))
+    other = other.withColumnRenamed("at", "place")
+    # Similar sets share a shingle in even shorter prefixes, whose length depends on both sizes.
+    overlap = _overlap(percent)
+    near = (F.col("component") < F.col("c")) & (F.col("at") <= F.col("n") - overlap) & (F.col("place") <= F.col("m") - overlap)
+    pairs = rest.join(other, rest["key"] == other["key"]).filter(near)
+    pairs = stored(pairs.select(F.col("node").alias("a"), "b", "n", "m").distinct(), "near-pairs")
+    own = rest.groupBy("node").agg(F.collect_set("key").alias("own"))
+    pairs = pairs.join(own.select(F.col("node").alias("a"), "own"), "a")
+    pairs = pairs.join(own.select(F.col("node").alias("b"), F.col("own").alias("others")), "b")
+    common = F.size(F.array_intersect("own", "others"))
+    pairs = pairs.withColumn("common", common).filter(enough).select("a", "b")
     seen = seen.union(seen.select("b", "a"))
     return found.union(_search(texts, pairs.join(seen, ["a", "b"], "left_anti"), percent))
 
 
+def _overlap(percent: int) -> Column:
+    """Smallest intersection of similar sets of ``n`` and ``m`` shingles."""
+    return F.ceil(percent * (F.col("n") + F.col("m")) / (100 + percent))
+
+
 def _enough_common(percent: int) -> Column:
     """Whether sets of ``n`` and ``m`` shingles with ``common`` prefix shingles can be similar.
 
     The prefix that ends first in the common order lacks at most as many shingles of the other
     set as the required overlap allows.
     """
-    overlap = F.ceil(percent * (F.col("n") + F.col("m")) / (100 + percent))
-    least = overlap - F.ceil(F.greatest("n", "m") * percent / 100) + 1
+    least = _overlap(percent) - F.ceil(F.greatest("n", "m") * percent / 100) + 1
     close = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
     return close & (F.col("common") >= least)
 
