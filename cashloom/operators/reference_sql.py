@@ -212,6 +212,35 @@ INCOME_DRILL_DOWN = over_ledger("""
   FROM ledger WHERE flow = 'income' AND income_source = 'Primary Salary'
 """)
 
+INCOME_DRILL_DOWN_BY_MONTH = over_ledger("""
+  SELECT household_id,
+    CAST(row_number() OVER (PARTITION BY household_id ORDER BY strftime(txn_ts, '%Y-%m-%d') DESC, line_no) AS INTEGER) AS position,
+    export_id, line_no, strftime(txn_ts, '%Y-%m-%d') AS txn_date, income_source, amount, account, month,
+    count(*) OVER (PARTITION BY household_id) AS selected_rows,
+    CAST(sum(amount) OVER (PARTITION BY household_id) AS DECIMAL(18,2)) AS selected_total
+  FROM ledger WHERE flow = 'income' AND month = '2026-06'
+""")
+
+TRANSACTION_SEARCH_PAGE = over_ledger("""
+  SELECT * FROM (
+    SELECT household_id,
+      CAST(row_number() OVER (PARTITION BY household_id ORDER BY spend DESC, line_no) AS INTEGER) AS position,
+      export_id, line_no, strftime(txn_ts, '%Y-%m-%d') AS txn_date, merchant, category, account, spend, month,
+      count(*) OVER (PARTITION BY household_id) AS matches,
+      CAST(sum(spend) OVER (PARTITION BY household_id) AS DECIMAL(18,2)) AS matched_total
+    FROM ledger WHERE flow IN ('expense', 'refund') AND contains(lower(merchant), 'ar'))
+  WHERE position <= 200
+""")
+
+REFUND_MATCHES = over_ledger("""
+  SELECT r.household_id, r.export_id, r.line_no, r.month, r.amount, p.line_no AS purchase_line_no,
+    p.month AS purchase_month, CAST(date_diff('day', CAST(p.txn_ts AS DATE), CAST(r.txn_ts AS DATE)) AS INTEGER) AS lag_days
+  FROM ledger r LEFT JOIN ledger p ON p.flow = 'expense' AND p.household_id = r.household_id
+    AND p.merchant = r.merchant AND p.account = r.account AND p.txn_ts <= r.txn_ts AND p.spend >= r.amount
+  WHERE r.flow = 'refund'
+  QUALIFY row_number() OVER (PARTITION BY r.export_id, r.line_no ORDER BY p.txn_ts DESC NULLS LAST, p.line_no) = 1
+""")
+
 LATEST_SNAPSHOT = """
   SELECT household_id, export_id, file_path, modified_ts FROM (
     SELECT f.*, row_number() OVER (PARTITION BY household_id ORDER BY modified_ts DESC, file_path DESC, landed_ts DESC, export_id DESC) AS rn
@@ -495,6 +524,9 @@ REFERENCE_SQL = {
     "drill_down_month": DRILL_DOWN_MONTH,
     "transaction_page": TRANSACTION_PAGE,
     "income_drill_down": INCOME_DRILL_DOWN,
+    "income_drill_down_by_month": INCOME_DRILL_DOWN_BY_MONTH,
+    "transaction_search_page": TRANSACTION_SEARCH_PAGE,
+    "refund_matches": REFUND_MATCHES,
     "latest_snapshot": LATEST_SNAPSHOT,
     "dedup_first": DEDUP_FIRST,
     "override_chain_table": OVERRIDE_CHAIN_TABLE,

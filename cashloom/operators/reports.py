@@ -113,6 +113,25 @@ def category_by_month(cube: DataFrame, keys: Sequence[str] = KEYS, limit: int =
     return out.select(*keys, "category", "month", "total")
 
 
+def category_matrix_wide(cube: DataFrame, keys: Sequence[str] = KEYS, limit: int = TOP_CATEGORIES) -> DataFrame:
+    """``category_by_month`` with one row per category: its months in order and the total of each."""
+    cells = F.array_sort(F.collect_list(F.struct("month", "total")))
+    wide = category_by_month(cube, keys, limit).groupBy(*keys, "category").agg(cells.alias("cells"))
+    ranks = category_totals(cube, keys, limit).select(*keys, "category", "rank")
+    return wide.join(ranks, [*keys, "category"]).select(
+        *keys, "rank", "category", F.col("cells.month").alias("months"), F.col("cells.total").alias("totals")
+    )
+
+
+def category_sheets(matrix: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """(keys, sheet): each ledger's category matrix as CSV text, a line per category and a column per month."""
+    quoted = F.concat(F.lit('"'), F.replace("category", F.lit('"'), F.lit('""')), F.lit('"'))
+    line = F.concat_ws(",", quoted, F.col("totals").cast("array<string>"))
+    lines = F.array_sort(F.collect_list(F.struct("rank", line.alias("line"))))["line"]
+    header = F.concat_ws(",", F.lit("Category"), F.first("months"))
+    return matrix.groupBy(*keys).agg(F.concat_ws("\n", header, lines).alias("sheet"))
+
+
 def income_by_source(cube: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Total and row count of true income per source, all sources ranked."""
     agg = (

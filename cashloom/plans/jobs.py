@@ -32,6 +32,7 @@ from cashloom.sources.tables import LedgerInputs
 AS_OF = "2026-12-15"
 SEARCH_MONTH = "2026-06"
 SEARCH_TERM = "BRAMble"
+PAGE_TERM = "AR"
 DRILL_CATEGORY = "Groceries"
 DRILL_MERCHANT = "Bramblecart"
 DRILL_INCOME_SOURCE = "Primary Salary"
@@ -260,6 +261,14 @@ def report_document(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(docs.schema).json(path)
 
 
+def category_matrix_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes a CSV sheet per household, each in a folder named for it, and returns the matrix behind them."""
+    matrix = reports.category_matrix_wide(_plan(spark, folder).cube)
+    path = os.path.join(new_work_dir(spark, "sheets"), "category-by-month")
+    reports.category_sheets(matrix).write.partitionBy("household_id").text(path)
+    return matrix
+
+
 # Page views
 
 
@@ -389,6 +398,14 @@ def income_drill_down(
     return explore.income_drill_down(explore.income_listing(_plan(spark, folder).ledger), income_source, month)
 
 
+def income_drill_down_by_month(spark: SparkSession, folder: str, month: str = SEARCH_MONTH) -> DataFrame:
+    return explore.income_month_drill_down(explore.income_listing(_plan(spark, folder).ledger), month)
+
+
+def transaction_search_page(spark: SparkSession, folder: str, term: str = PAGE_TERM) -> DataFrame:
+    return explore.transaction_search_page(_listing(spark, folder), term=term)
+
+
 def category_domain(spark: SparkSession, folder: str) -> DataFrame:
     return explore.category_domain(_listing(spark, folder))
 
@@ -432,3 +449,11 @@ def late_postings(spark: SparkSession, folder: str) -> DataFrame:
     from cashloom.operators.ingest import type_lines
 
     return history.late_postings(plan.deduped, type_lines(prev, plan.inputs.export_files), pairs)
+
+
+def refund_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return history.refund_matches(_plan(spark, folder).ledger)
+
+
+def history_double_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return history.history_double_counts(merge_exports(spark, folder), _inputs(spark, folder).export_files)

@@ -147,3 +147,12 @@ def test_reconciliation_balances(plan):
     from cashloom.operators.quality import ledger_reconciliation
 
     assert all(r.balanced for r in ledger_reconciliation(plan.ledger).collect())
+
+
+def test_wide_category_matrix_holds_the_cells_of_the_long_one(plan):
+    wide = reports.category_matrix_wide(plan.cube)
+    cells = {(r.category, m, t) for r in wide.collect() for m, t in zip(r.months, r.totals, strict=True)}
+    assert cells == {(r.category, r.month, r.total) for r in reports.category_by_month(plan.cube).collect()}
+    sheet = reports.category_sheets(wide).first().sheet.split("\n")
+    assert sheet[:2] == ["Category,2025-12,2026-01,2026-02", '"Mortgage",0.00,1000.00,0.00']
+    assert len(sheet) == 7

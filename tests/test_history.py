@@ -112,3 +112,15 @@ def test_merge_keeps_the_newest_files_line(spark):
     lines = t.export_lines.join(files.select("export_id"), "export_id", "left_semi")
     got = {(r.export_id, r.line_no, r.category) for r in merge_exports(ingest_exports(lines, t.export_files), files).collect()}
     assert got == {(12, 1, "Groceries"), (12, 2, "Coffee"), (12, 3, "Dining"), (12, 4, "Dining"), (21, 1, "Dining")}
+
+
+def test_double_counts_pair_rows_with_and_without_a_statement(spark):
+    merged = spark.createDataFrame(
+        [(1, 11, 1, None, "Shop", "Card", Decimal("-5.00")), (1, 12, 1, None, "Shop", "Card", Decimal("-5.00")),
+         (1, 12, 2, None, None, "Card", Decimal("-5.00")), (1, 12, 3, None, "shop", "Card", Decimal("-5.00")),
+         (1, 11, 2, None, None, "Card", Decimal("-5.00")), (1, 11, 3, None, None, "Card", Decimal("-5.00"))],
+        "household_id long, export_id long, line_no long, txn_ts timestamp_ntz, merchant string, account string, amount decimal(18,2)",
+    )
+    files = spark.createDataFrame([(11, ["Date", "Original Statement"]), (12, ["Date"])], "export_id long, header array<string>")
+    got = {(r.export_id, r.line_no, r.matches) for r in history.history_double_counts(merged, files).collect()}
+    assert got == {(12, 1, 1), (12, 2, 2)}
