@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cashloom.operators import classify as cls
 from cashloom.operators import quality
+from cashloom.operators.explore import income_listing, spend_listing
 from cashloom.operators.reports import (
     category_by_month,
     category_totals,
@@ -43,6 +44,19 @@ def report_tables(plan: LedgerPlan) -> dict[str, DataFrame]:
     }
 
 
+def history_tables(plan: LedgerPlan) -> dict[str, DataFrame]:
+    """The seven result sets of a plan over merged exports.
+
+    Lines of different files have no common order, so both transaction lists have null positions.
+    """
+    unplaced = F.lit(None).cast("bigint")
+    listings = {
+        "transactions": spend_listing(plan.ledger).withColumn("position", unplaced),
+        "incomeTransactions": income_listing(plan.ledger).withColumn("position", unplaced),
+    }
+    return report_tables(plan) | listings
+
+
 def override_counts(plan: LedgerPlan) -> DataFrame:
     scoped = cls.scoped_with_profiles(plan.deduped, plan.profiles)
     return quality.override_counts(cls.override_hits(scoped), plan.inputs.override_rules)

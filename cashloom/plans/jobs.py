@@ -25,7 +25,14 @@ from cashloom.operators.snapshots import latest_and_previous, latest_snapshot as
 from cashloom.plans import build
 from cashloom.plans.ledger import LedgerPlan, plan_for
 from cashloom.session import new_work_dir, skew_safe
-from cashloom.sources.report_store import RESULTS, read_result, report_documents, write_documents
+from cashloom.sources.report_store import (
+    RESULTS,
+    read_result,
+    report_documents,
+    stacked_results,
+    write_documents,
+    write_results,
+)
 from cashloom.sources.tables import LedgerInputs
 
 # The default view: reporting date, search and drill-down selections.
@@ -457,3 +464,15 @@ def refund_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_double_counts(spark: SparkSession, folder: str) -> DataFrame:
     return history.history_double_counts(merge_exports(spark, folder), _inputs(spark, folder).export_files)
+
+
+def history_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Classifies the merged history, writes its seven result tables and returns them stacked.
+
+    Years that the newest export no longer holds stay in these reports.
+    """
+    work = new_work_dir(spark, "history-reports")
+    plan = LedgerPlan(spark, _inputs(spark, folder), work_dir=work, history=merge_exports(spark, folder))
+    out = os.path.join(work, "reports")
+    write_results(build.history_tables(plan), out)
+    return stacked_results({name: read_result(spark, out, name) for name in RESULTS})

@@ -41,6 +41,7 @@ class LedgerPlan:
         work_dir: str | None = None,
         landing_root: str = LANDING_ROOT,
         snapshots: DataFrame | None = None,
+        history: DataFrame | None = None,
         keys: tuple[str, ...] = ("household_id",),
         strict_dates: bool = False,
         stored: tuple[str, ...] = ("deduped", "corrected", "classified_ledger", "flow_cube", "merchant_cube"),
@@ -53,6 +54,7 @@ class LedgerPlan:
         self.work_dir = work_dir
         self.landing_root = landing_root
         self._snapshots = snapshots
+        self._history = history
         self.reports_dir: str | None = None
 
     @classmethod
@@ -102,6 +104,9 @@ class LedgerPlan:
 
     @cached_property
     def deduped(self) -> DataFrame:
+        """The lines to classify: ``history`` (merged exports) if given, else those of the snapshots."""
+        if self._history is not None:
+            return self._history
         return self.store(dedup_first(self.snapshot_lines), "deduped")
 
     @cached_property

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -12,8 +13,11 @@ from cashloom.operators.dedup import dedup_first, dedup_losses, merge_exports
 from cashloom.operators.ingest import ingest_exports, type_lines
 from cashloom.operators.reports import monthly_summary
 from cashloom.operators.snapshots import latest_and_previous, latest_snapshot, ordered_files
+from cashloom.plans import build
 from cashloom.plans.ledger import LedgerPlan
+from cashloom.sources.report_store import stacked_results
 from tests.builders import NO_STATEMENT_HEADER, export_file, household, inputs, line
+from tests.golden import golden_inputs
 
 # Invented exports: household 1 has an old and a new file, household 2 one file.
 FILES = [
@@ -124,3 +128,30 @@ def test_double_counts_pair_rows_with_and_without_a_statement(spark):
     files = spark.createDataFrame([(11, ["Date", "Original Statement"]), (12, ["Date"])], "export_id long, header array<string>")
     got = {(r.export_id, r.line_no, r.matches) for r in history.history_double_counts(merged, files).collect()}
     assert got == {(12, 1, 1), (12, 2, 2)}
+
+
+def test_history_of_one_file_gives_the_reports_of_that_file(spark, tmp_path):
+    t = golden_inputs(spark)
+    files = ordered_files(t.export_files)
+    merged = merge_exports(ingest_exports(t.export_lines, t.export_files), files)
+    past = stacked_results(build.history_tables(LedgerPlan(spark, t, str(tmp_path / "past"), history=merged)))
+    now = stacked_results(build.report_tables(LedgerPlan(spark, t, str(tmp_path / "now"))))
+    listed = F.col("result").isin("transactions", "incomeTransactions")
+    now = now.withColumn("position", F.when(~listed, F.col("position")))
+    assert sorted(map(repr, past.collect())) == sorted(map(repr, now.collect()))
+
+
+def test_history_reports_keep_months_that_the_newest_export_dropped(spark):
+    def months(history):
+        return {r.month for r in monthly_summary(LedgerPlan(spark, t, history=history).cube).collect()}
+
+    t = golden_inputs(spark)
+    old = t.export_lines.where("txn_date like '2025%'").withColumn("export_id", F.col("export_id") + 1)
+    older = t.export_files.withColumn("export_id", F.col("export_id") + 1).withColumn(
+        "modified_ts", F.col("modified_ts") - F.expr("interval 90 days")
+    )
+    lines = t.export_lines.where("txn_date not like '2025%'").unionByName(old)
+    t = replace(t, export_lines=lines, export_files=t.export_files.unionByName(older))
+    merged = merge_exports(ingest_exports(t.export_lines, t.export_files), ordered_files(t.export_files))
+    assert "2025-12" not in months(None)
+    assert "2025-12" in months(merged)
