@@ -9,6 +9,7 @@ under enough functions are joined, and the passages in them are compared shingle
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from itertools import combinations
 
@@ -178,35 +179,64 @@ def _cut_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield record_batch(schema, [batch.column("doc_key")[i].as_py()] * len(low), low, high, parts)
 
 
-def dense_runs(hit: np.ndarray, share: float) -> list[tuple[int, int]]:
-    """Runs that start and end with a hit and in which at least ``share`` of the places are hits.
-
-    Gaps wider than the misses that the hits before them allow end a run.
+def chain(part: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the longest series of common shingles that stand in the same order in both texts."""
+    distinct, first = np.unique(other, return_index=True)
+    found = np.minimum(np.searchsorted(distinct, part), len(distinct) - 1)
+    at = np.flatnonzero(distinct[found] == part)
+    at2 = first[found[at]]
+    ends, last, before = [], [], []
+    for k, place in enumerate(at2.tolist()):
+        length = bisect_left(ends, place)
+        before.append(last[length - 1] if length else -1)
+        ends[length : length + 1], last[length : length + 1] = [place], [k]
+    kept, k = [], last[-1] if last else -1
+    while k >= 0:
+        kept.append(k)
+        k = before[k]
+    return at[kept[::-1]], at2[kept[::-1]]
+
+
+def longest_stretches(at: np.ndarray, at2: np.ndarray, similarity: float) -> Iterator[tuple[int, int, int, int]]:
+    """Every (begin, end, begin2, end2) of a chain that reaches ``similarity`` and lies in no longer one.
+
+    With c common shingles among n and m, c / (n + m - c) >= s means (1 + s) * c - s * (n + m) >= 0.
+    That sum is the difference of two running sums, so where a stretch has its misses does not matter.
     """
-    places, out = np.flatnonzero(hit).tolist(), []
-    begin = count = 0
-    for k, place in enumerate(places):
-        if k and count < share * (place - begin):
-            out.append((begin, places[k - 1] + 1))
-            count = 0
-        if not count:
-            begin = place
-        count += 1
-    return out + [(begin, places[-1] + 1)] if places else out
+    sums = (1 + similarity) * np.arange(len(at)) - similarity * (at + at2)
+    highest_after = np.maximum.accumulate(sums[::-1])[::-1]
+    last = np.searchsorted(-highest_after, 1 - similarity - sums + 1e-6, side="right") - 1
+    for k in np.flatnonzero(np.diff(np.maximum.accumulate(last), prepend=-1)).tolist():
+        yield int(at[k]), int(at[last[k]]) + 1, int(at2[k]), int(at2[last[k]]) + 1
+
+
+def jaccard(own: np.ndarray, theirs: np.ndarray) -> float:
+    common = len(np.intersect1d(own, theirs))
+    return common / (len(np.unique(own)) + len(np.unique(theirs)) - common)
 
 
 def compare_passages(part: np.ndarray, other: np.ndarray, width: int, similarity: float) -> list[tuple]:
-    """(begin, end, begin2, end2, similarity) of the similar passages in two runs of shingles."""
+    """(begin, end, begin2, end2, similarity) of the similar passages in two runs of shingles.
+
+    Of passages that overlap in ``part``, the longest come first and others only if they add to them.
+    """
     found = []
-    for begin, end in dense_runs(np.isin(part, other), similarity):
-        own = part[begin:end]
-        for begin2, end2 in dense_runs(np.isin(other, own), similarity):
-            theirs = other[begin2:end2]
-            common = len(np.intersect1d(own, theirs))
-            score = common / (len(np.unique(own)) + len(np.unique(theirs)) - common)
-            if min(len(own), len(theirs)) >= width and score >= similarity:
+    for begin, end, begin2, end2 in longest_stretches(*chain(part, other), similarity):
+        if min(end - begin, end2 - begin2) >= width:
+            score = jaccard(part[begin:end], other[begin2:end2])
+            if score >= similarity:
                 found.append((begin, end, begin2, end2, score))
-    return found
+    return adding(found, len(part))
+
+
+def adding(found: list[tuple], size: int) -> list[tuple]:
+    """The passages, longest first, that cover a place which those before them do not."""
+    covered, out = np.zeros(size, bool), []
+    for row in sorted(found, key=lambda row: (row[0] - row[1], row)):
+        if not covered[row[0] : row[1]].all():
+            covered[row[0] : row[1]] = True
+            out.append(row)
+    return out
 
 
 def _compare(width: int, similarity: float):

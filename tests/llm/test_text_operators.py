@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cashloom.llm import (
     decontaminate,
+    hashing,
     jaccard,
     neighbours,
     packing,
@@ -152,6 +153,20 @@ def test_shared_passages_are_found_and_clean_texts_left_alone(spark, words):
     assert {(r.begin_word, r.end_word) for r in found if r.doc_id == 5} == {(0, 60)}
 
 
+def shingle_hashes(text):
+    return hashing.shingles(hashing.words(np.frombuffer(text.encode(), np.uint8))[2])
+
+
+def test_a_changed_word_anywhere_leaves_the_passage_whole():
+    passage = [f"p{i}" for i in range(60)]
+    other = shingle_hashes(" ".join(["x y z", *passage, "u v w"]))
+    for k in range(60):
+        own = shingle_hashes(" ".join(["a b c", *passage[:k], "changed", *passage[k + 1 :], "d e f"]))
+        found = passages.compare_passages(own, other, 46, 0.8)
+        # Near an end, the part without the changed word may be all that both have.
+        assert len(found) == 1 and found[0][1] - found[0][0] >= 51, k
+
+
 def test_benchmark_items_are_found_with_edits(spark, words):
     items = [" ".join(words(40)) for _ in range(6)]
     texts = [" ".join(words(50)) for _ in range(8)]
