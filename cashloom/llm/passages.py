@@ -218,14 +218,34 @@ def jaccard(own: np.ndarray, theirs: np.ndarray) -> float:
 def compare_passages(part: np.ndarray, other: np.ndarray, width: int, similarity: float) -> list[tuple]:
     """(begin, end, begin2, end2, similarity) of the similar passages in two runs of shingles.
 
-    Of passages that overlap in ``part``, the longest come first and others only if they add to them.
+    Runs that are not similar as a whole are searched for stretches that are, then cut at their
+    widest gap and the parts compared, which also finds passages that changed places.  Of passages
+    that overlap in ``part``, the longest come first and others only if they add to them.
     """
-    found = []
-    for begin, end, begin2, end2 in longest_stretches(*chain(part, other), similarity):
-        if min(end - begin, end2 - begin2) >= width:
-            score = jaccard(part[begin:end], other[begin2:end2])
-            if score >= similarity:
-                found.append((begin, end, begin2, end2, score))
+    found, left = [], [(0, len(part), 0, len(other))]
+    while left:
+        begin, end, begin2, end2 = left.pop()
+        own, theirs = part[begin:end], other[begin2:end2]
+        hits, hits2 = np.flatnonzero(np.isin(own, theirs)), np.flatnonzero(np.isin(theirs, own))
+        if min(len(hits), len(hits2)) < similarity * width:
+            continue
+        whole = (begin + int(hits[0]), begin + int(hits[-1]) + 1, begin2 + int(hits2[0]), begin2 + int(hits2[-1]) + 1)
+        if min(whole[1] - whole[0], whole[3] - whole[2]) < width:
+            continue
+        score = jaccard(part[whole[0] : whole[1]], other[whole[2] : whole[3]])
+        if score >= similarity:
+            found.append((*whole, score))
+            continue
+        for a, b, c, d in longest_stretches(*chain(own, theirs), similarity):
+            if min(b - a, d - c) >= width and (score := jaccard(own[a:b], theirs[c:d])) >= similarity:
+                found.append((begin + a, begin + b, begin2 + c, begin2 + d, score))
+        gaps, gaps2 = np.diff(hits), np.diff(hits2)
+        if gaps.max() >= gaps2.max():
+            k = int(gaps.argmax())
+            left += [(begin, begin + int(hits[k]) + 1, begin2, end2), (begin + int(hits[k + 1]), end, begin2, end2)]
+        else:
+            k = int(gaps2.argmax())
+            left += [(begin, end, begin2, begin2 + int(hits2[k]) + 1), (begin, end, begin2 + int(hits2[k + 1]), end2)]
     return adding(found, len(part))
 
 

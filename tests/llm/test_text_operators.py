@@ -167,6 +167,14 @@ def test_a_changed_word_anywhere_leaves_the_passage_whole():
         assert len(found) == 1 and found[0][1] - found[0][0] >= 51, k
 
 
+def test_exact_passages_are_found_beside_other_common_text():
+    first, second, line = ([f"{c}{i}" for i in range(n)] for c, n in (("p", 104), ("q", 70), ("l", 9)))
+    own = [*first, *(f"a{i}" for i in range(16)), *line, *(f"b{i}" for i in range(30)), *second]
+    other = [*second, *(f"c{i}" for i in range(30)), *first, *(f"d{i}" for i in range(16)), *line]
+    found = passages.compare_passages(shingle_hashes(" ".join(own)), shingle_hashes(" ".join(other)), 46, 0.8)
+    assert {(begin, end, score) for begin, end, _, _, score in found} == {(0, 100, 1.0), (159, 225, 1.0)}
+
+
 def test_benchmark_items_are_found_with_edits(spark, words):
     items = [" ".join(words(40)) for _ in range(6)]
     texts = [" ".join(words(50)) for _ in range(8)]
