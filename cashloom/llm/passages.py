@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashloom.llm.hashing import SHINGLE_WORDS, mix, shingles, window_minima, words
+from cashloom.llm.hashing import BASE, SHINGLE_WORDS, mix, shingles, window_minima, words
 from cashloom.llm.tables import keyed, record_batch, slices, stored, text_session, utf8
 
 MIN_WORDS = 50
@@ -26,7 +26,7 @@ SIMILARITY = 0.8
 HASHES = 4
 AGREEING = 2
 
-WINDOWS = "doc_id long, doc_key long, value long, function int, low int, high int"
+WINDOWS = "doc_id long, doc_key long, value long, function int, at int, low int, high int"
 
 
 def compact_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,10 +52,11 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: flo
     """Passages of at least ``min_words`` words that also stand, almost alike, in an earlier document.
 
     Returns doc_id, begin_word, end_word (exclusive), other_id, other_begin, other_end and their
-    similarity: the share of five-word shingles that both have.  ``other_id`` is the first
-    document, by id, that shares the passage's minimum, so a passage in many documents gives one
-    row for each of them rather than one for each pair.  Null and short texts have no
-    passages; documents without an id, and repeated rows, count as one document each.
+    similarity: the share of five-word shingles that both have.  Each window first meets the first
+    document, by id, that shares its minimum, so a passage in many documents gives one row for
+    each of them rather than one for each pair.  Windows whose minimum lies in no passage found so
+    then meet all earlier documents.  Null and short texts have no passages; documents without an
+    id, and repeated rows, count as one document each.
     """
     text_session(docs.sparkSession)
     docs = keyed(docs).filter("doc_id is not null")
@@ -63,28 +64,75 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: flo
     windows = stored(docs.mapInArrow(_windows(width), WINDOWS), "windows")
     first = F.min(F.struct("doc_id", "doc_key", "low", "high")).alias("first")
     # Stored on its own, so that the join below can split a minimum that many texts share.
-    groups = windows.groupBy("value").agg(F.count("*").alias("n"), first).filter("n > 1").select("value", "first")
+    groups = windows.groupBy("value").agg(F.count("*").alias("n"), first).filter("n > 1")
     groups = stored(groups, "shared-minima")
     met = windows.join(groups, "value").filter("doc_key != first.doc_key")
     overlaps = met.groupBy("doc_key", "doc_id", F.col("first.doc_key").alias("other_key"), F.col("first.doc_id").alias("other_id")).agg(
         F.collect_list(F.struct("function", "low", "high", F.col("first.low").alias("low2"), F.col("first.high").alias("high2"))).alias("met")
     )
     pairs = stored(overlaps.mapInArrow(_join_intervals(width), PAIR), "passage-pairs")
+    found = stored(_similar(docs, pairs, width, similarity), "first-passages")
 
+    pairs = stored(_open_pairs(windows, groups, found, width), "open-pairs")
+    passage = ["doc_key", "doc_id", "begin_word", "end_word"]
+    match = F.min(F.struct("other_id", "other_begin", "other_end", "similarity")).alias("match")
+    more = _similar(docs, pairs, width, similarity).groupBy(*passage).agg(match).select(*passage, "match.*")
+    return found.union(more.select(found.columns)).drop("doc_key").distinct()
+
+
+def _similar(docs: DataFrame, pairs: DataFrame, width: int, similarity: float) -> DataFrame:
+    """The similar passages in pairs of regions."""
     asked = pairs.select("doc_key", "low", "high").union(pairs.select("other_key", "low2", "high2")).distinct()
     asked = asked.groupBy("doc_key").agg(F.collect_list(F.struct("low", "high")).alias("asked"))
     texts = docs.dropDuplicates(["doc_key"]).join(asked, "doc_key").select("doc_key", "text", "asked")
     parts = stored(texts.mapInArrow(_cut_shingles, PART), "passages")
     other = parts.toDF("other_key", "low2", "high2", "other_part")
     both = pairs.join(parts, ["doc_key", "low", "high"]).join(other, ["other_key", "low2", "high2"])
-    both = both.select("doc_id", "other_id", "low", "low2", "part", "other_part")
-    return both.mapInArrow(_compare(width, similarity), RESULT).distinct()
+    both = both.select("doc_key", "doc_id", "other_id", "low", "low2", "part", "other_part")
+    return both.mapInArrow(_compare(width, similarity), RESULT)
 
 
+def _open_pairs(windows: DataFrame, groups: DataFrame, found: DataFrame, width: int) -> DataFrame:
+    """Regions of documents with an unmatched window, each with those of every earlier document like it.
+
+    A passage that two documents share has the same minima in both under most functions, so they
+    meet by the minima of two functions at once.
+    """
+    shared = windows.join(groups.select("value", "n", F.col("first.doc_key").alias("first_key")), "value")
+    places = found.groupBy("doc_key").agg(F.collect_set(F.struct("begin_word", "end_word")).alias("places"))
+    inside = F.exists("places", lambda p: (p.begin_word <= F.col("at")) & (F.col("at") <= p.end_word - SHINGLE_WORDS))
+    unmatched = (F.col("n") > 2) & (F.col("doc_key") != F.col("first_key")) & ~F.coalesce(inside, F.lit(False))
+    shared = shared.join(places, "doc_key", "left").withColumn("unmatched", unmatched).drop("places", "n", "first_key")
+    shared = stored(shared, "shared-windows")
+    wanted = stored(shared.filter("unmatched").select("value").distinct(), "unmatched-minima")
+    marked = shared.join(wanted.withColumn("wanted", F.lit(True)), "value", "left")
+    own = marked.groupBy("doc_key", "doc_id").agg(
+        F.max("wanted").alias("any"),
+        F.collect_set(
+            F.struct("value", "function", "at", "low", "high", "unmatched", F.coalesce("wanted", F.lit(False)).alias("wanted"))
+        ).alias("own"),
+    )
+    own = own.filter("any").select("doc_key", "doc_id", "own")
+    twos = stored(own.mapInArrow(_two_minima(width), TWO), "two-minima")
+    # Only keys that an unmatched window can share with an earlier document.
+    earliest = F.min(F.struct("doc_id", "doc_key"))
+    last = F.max(F.when(F.col("unmatched"), F.struct("doc_id", "doc_key")))
+    keys = stored(twos.groupBy("key").agg(earliest.alias("a"), last.alias("b")).filter("a < b").select("key"), "two-minima-keys")
+    twos = stored(twos.join(keys, "key", "left_semi"), "open-two-minima")
+    other = twos.select("key", *(F.col(a).alias(b) for a, b in OTHER.items()))
+    earlier = F.struct("other_id", "other_key") < F.struct("doc_id", "doc_key")
+    met = twos.filter("unmatched").join(other, "key").filter(earlier)
+    regions = F.collect_set(F.struct("low", "high", "low2", "high2")).alias("met")
+    met = met.groupBy("doc_key", "doc_id", "other_key", "other_id").agg(regions)
+    return met.mapInArrow(_widest_regions, PAIR)
+
+
+TWO = "doc_key long, doc_id long, key long, low int, high int, unmatched boolean"
+OTHER = {"doc_key": "other_key", "doc_id": "other_id", "low": "low2", "high": "high2"}
 PAIR = "doc_key long, doc_id long, other_key long, other_id long, low int, high int, low2 int, high2 int"
 PART = "doc_key long, low int, high int, part binary"
 RESULT = (
-    "doc_id long, begin_word int, end_word int, other_id long, other_begin int, other_end int, similarity double"
+    "doc_key long, doc_id long, begin_word int, end_word int, other_id long, other_begin int, other_end int, similarity double"
 )
 
 
@@ -101,7 +149,7 @@ def _windows(width: int):
                     for k in range(HASHES):
                         hashes = mix(own + np.uint64(k + 1))
                         centres, low, high = compact_windows(hashes, width)
-                        found.append((hashes[centres].view(np.int64), np.full(len(low), k), low, high))
+                        found.append((hashes[centres].view(np.int64), np.full(len(low), k), centres, low, high))
                         rows.append(np.full(len(low), i))
                 if rows:
                     rows = np.concatenate(rows)
@@ -112,7 +160,7 @@ def _windows(width: int):
 
     schema = pa.schema(
         [("doc_id", pa.int64()), ("doc_key", pa.int64()), ("value", pa.int64()), ("function", pa.int32())]
-        + [("low", pa.int32()), ("high", pa.int32())]
+        + [("at", pa.int32()), ("low", pa.int32()), ("high", pa.int32())]
     )
     return find
 
@@ -168,6 +216,49 @@ def _join_intervals(width: int):
     return join
 
 
+def _two_minima(width: int):
+    """Keys of the regions over which two windows of different functions both have their minima."""
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, own in enumerate(batch.column("own")):
+                fields = own.values.flatten()
+                value, function, at, low, high, unmatched, wanted = (x.to_numpy(zero_copy_only=False) for x in fields)
+                order, found = np.argsort(at, kind="stable"), []
+                # Each window with a wanted minimum looks for partners whose minimum it holds.
+                for k in np.flatnonzero(wanted):
+                    near = order[np.searchsorted(at, low[k], sorter=order) : np.searchsorted(at, high[k], "right", sorter=order)]
+                    near = near[(function[near] != function[k]) & (low[near] <= at[k]) & (at[k] <= high[near])]
+                    near = near[np.minimum(high[near], high[k]) - np.maximum(low[near], low[k]) + 1 >= width]
+                    found.append((np.full(len(near), k), near))
+                a, b = (np.concatenate(x) for x in zip(*found))
+                a, b = np.where(function[a] < function[b], a, b), np.where(function[a] < function[b], b, a)
+                a, b = np.divmod(np.unique(a * len(at) + b), len(at))
+                key = mix(value[a].view(np.uint64) * np.uint64(BASE) + value[b].view(np.uint64)).view(np.int64)
+                ids = (np.full(len(a), batch.column(c)[i].as_py()) for c in ("doc_key", "doc_id"))
+                region = np.maximum(low[a], low[b]), np.minimum(high[a], high[b])
+                yield record_batch(schema, *ids, key, *region, unmatched[a] | unmatched[b])
+
+    schema = pa.schema(
+        [("doc_key", pa.int64()), ("doc_id", pa.int64()), ("key", pa.int64())]
+        + [("low", pa.int32()), ("high", pa.int32()), ("unmatched", pa.bool_())]
+    )
+    return pair
+
+
+def _widest_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    keys = ("doc_key", "doc_id", "other_key", "other_id")
+    schema = pa.schema([(n, pa.int64()) for n in keys] + [(n, pa.int32()) for n in ("low", "high", "low2", "high2")])
+    for batch in batches:
+        pairs = zip(*(batch.column(c).to_pylist() for c in keys))
+        rows = [
+            (*pair, *region)
+            for pair, met in zip(pairs, batch.column("met").to_pylist())
+            for region in widest(tuple(x.values()) for x in met)
+        ]
+        yield record_batch(schema, *(zip(*rows) if rows else [[]] * 8))
+
+
 def _cut_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("doc_key", pa.int64()), ("low", pa.int32()), ("high", pa.int32()), ("part", pa.binary())])
     for batch in batches:
@@ -264,14 +355,14 @@ def _compare(width: int, similarity: float):
         more = SHINGLE_WORDS - 1
         for batch in batches:
             rows = []
-            for doc_id, other_id, low, low2, part, other in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc_key, doc_id, other_id, low, low2, part, other in zip(*(c.to_pylist() for c in batch.columns)):
                 part, other = np.frombuffer(part, np.uint64), np.frombuffer(other, np.uint64)
                 for a, b, c, d, score in compare_passages(part, other, width, similarity):
-                    rows.append((doc_id, low + a, low + b + more, other_id, low2 + c, low2 + d + more, score))
-            yield record_batch(schema, *(zip(*rows) if rows else [[]] * 7))
+                    rows.append((doc_key, doc_id, low + a, low + b + more, other_id, low2 + c, low2 + d + more, score))
+            yield record_batch(schema, *(zip(*rows) if rows else [[]] * 8))
 
     schema = pa.schema(
-        [("doc_id", pa.int64()), ("begin_word", pa.int32()), ("end_word", pa.int32()), ("other_id", pa.int64())]
+        [("doc_key", pa.int64()), ("doc_id", pa.int64()), ("begin_word", pa.int32()), ("end_word", pa.int32()), ("other_id", pa.int64())]
         + [("other_begin", pa.int32()), ("other_end", pa.int32()), ("similarity", pa.float64())]
     )
     return compare

@@ -175,6 +175,15 @@ def test_exact_passages_are_found_beside_other_common_text():
     assert {(begin, end, score) for begin, end, _, _, score in found} == {(0, 100, 1.0), (159, 225, 1.0)}
 
 
+def test_passages_unlike_the_first_document_meet_the_others(spark):
+    passage = [f"p{i}" for i in range(120)]
+    # The first document has only parts of the passage, each too short to be reported.
+    texts = [" ".join(" ".join([*passage[i : i + 30], *(f"v{i}x{j}" for j in range(60))]) for i in range(0, 120, 30))]
+    texts += [" ".join([*(f"t{k}x{i}" for i in range(60)), *passage, *(f"u{k}x{i}" for i in range(60))]) for k in (1, 2)]
+    found = passages.shared_passages(frame(spark, texts)).collect()
+    assert {(r.doc_id, r.other_id, r.begin_word, r.end_word) for r in found} == {(2, 1, 60, 180)}
+
+
 def test_benchmark_items_are_found_with_edits(spark, words):
     items = [" ".join(words(40)) for _ in range(6)]
     texts = [" ".join(words(50)) for _ in range(8)]
