@@ -45,11 +45,13 @@ def walk_choices() -> np.ndarray:
     return np.random.default_rng(11).integers(0, 2, (WALKS, STEPS_KEPT, 256), np.uint8)
 
 
-def embed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, choices: np.ndarray, steps: int) -> np.ndarray:
-    """The bytes that a walk reads at each step, one row per step; past the end it reads 0."""
+def embed(
+    data: np.ndarray, starts: np.ndarray, lows: np.ndarray, ends: np.ndarray, choices: np.ndarray, steps: int
+) -> np.ndarray:
+    """The bytes that a walk reads at each step, one row per step; before ``lows`` and from ``ends`` on it reads 0."""
     at, out = starts.copy(), np.empty((steps, len(starts)), np.uint8)
     for step in range(steps):
-        read = np.where(at < ends, data[np.minimum(at, len(data) - 1)], 0).astype(np.uint8)
+        read = np.where((at >= lows) & (at < ends), data[np.clip(at, 0, len(data) - 1)], 0).astype(np.uint8)
         out[step] = read
         at += choices[step % STEPS_KEPT][read]
     return out
@@ -96,31 +98,39 @@ class ItemIndex:
         self.steps = min(STEPS_KEPT, WALK * int(self.sizes.max()))
         ends = np.cumsum(self.sizes)
         self.choices, data = walk_choices(), np.concatenate(texts)
-        self.walks = [embed(data, ends - self.sizes, ends, c, self.steps) for c in self.choices]
+        self.walks = [embed(data, ends - self.sizes, ends - self.sizes, ends, c, self.steps) for c in self.choices]
         self.samples = np.random.default_rng(13).random((WALKS, SAMPLES, SAMPLED))
 
-    def windows(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(item, start) of each place where an item would lie if it shared a seed with the text."""
+    def windows(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(item, row, start) of each place where an item would lie if it shared a seed with that row's text."""
         hashes = seed_hashes(data)
         at = np.flatnonzero(self.known[hashes >> np.uint64(42)])
         seed = np.minimum(np.searchsorted(self.seeds, hashes[at]), len(self.seeds) - 1)
         real = self.seeds[seed] == hashes[at]
         at, seed = at[real], seed[real]
+        row = np.searchsorted(bounds, at, side="right") - 1
+        real = at + SEED <= bounds[row + 1]
+        at, seed, row = at[real], seed[real], row[real]
         times = self.count[seed]
         entry = np.repeat(self.first[seed] - np.cumsum(times) + times, times) + np.arange(times.sum())
         item, start = self.owner[entry], np.repeat(at, times) - self.offset[entry]
-        # Starts that differ by a few edits are one window.
-        distinct = np.unique(item * (len(data) + (1 << 20)) + start + (1 << 19))
-        item, start = np.divmod(distinct, len(data) + (1 << 20))
-        return item, start - (1 << 19)
-
-    def alike(self, data: np.ndarray, item: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """Whether any sample of places agrees between a window's and its item's embedding."""
+        # Starts before the text are negative, hence the margin.
+        margin = int(self.sizes.max())
+        span = len(data) + margin
+        distinct = np.unique((item * len(bounds) + np.repeat(row, times)) * span + start + margin)
+        owner, start = np.divmod(distinct, span)
+        return *np.divmod(owner, len(bounds)), start - margin
+
+    def alike(self, data: np.ndarray, item: np.ndarray, start: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Whether any sample of places agrees between a window's and its item's embedding.
+
+        ``low`` and ``high`` bound the text that each window lies in.
+        """
         found = np.zeros(len(item), bool)
-        low, high = np.maximum(start, 0), np.minimum(start + self.sizes[item], len(data))
+        high = np.minimum(start + self.sizes[item], high)
         for choices, walk, samples in zip(self.choices, self.walks, self.samples):
             open_rows = np.flatnonzero(~found)
-            own = embed(data, low[open_rows], high[open_rows], choices, self.steps)
+            own = embed(data, start[open_rows], low[open_rows], high[open_rows], choices, self.steps)
             same = own == walk[:, item[open_rows]]
             reach = np.minimum(WALK * self.sizes[item[open_rows]], self.steps)
             for places in samples:
@@ -128,19 +138,22 @@ class ItemIndex:
                 found[open_rows] |= same[rows, np.arange(len(open_rows))].all(axis=0)
         return found
 
-    def search(self, data: np.ndarray) -> list[tuple[int, int, int, int]]:
-        """(item row, begin, end, edits) of each item found in a text of plain bytes."""
-        item, start = self.windows(data)
+    def search(self, data: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+        """(item row, text row, begin, end, edits) of each item found in texts of plain bytes.
+
+        The texts lie one after another between ``bounds``; each is searched as if it stood alone.
+        """
+        item, row, start = self.windows(data, bounds)
         if not len(item):
             return []
-        keep = self.alike(data, item, start)
+        keep = self.alike(data, item, start, bounds[row], bounds[row + 1])
         out, text, done = [], data.tobytes(), {}
-        for k, at in zip(item[keep].tolist(), start[keep].tolist()):
-            if at < done.get(k, -1):
+        for k, row, at in zip(item[keep].tolist(), row[keep].tolist(), start[keep].tolist()):
+            if at < done.get((k, row), at):
                 continue
             slack, size = self.edits[k], len(self.texts[k])
-            low = max(0, at - slack)
-            part = text[low : max(0, at + size + slack)]
+            low = max(int(bounds[row]), at - slack)
+            part = text[low : min(int(bounds[row + 1]), at + size + slack)]
             exact = part.find(self.texts[k])
             if exact >= 0:
                 edits, begin, end = 0, low + exact, low + exact + size
@@ -150,8 +163,8 @@ class ItemIndex:
                     continue
                 begin = low + end - edit_distance(self.texts[k][::-1], part[:end][::-1])[1]
                 end += low
-            out.append((k, begin, end, edits))
-            done[k] = end
+            out.append((k, row, begin, end, edits))
+            done[k, row] = end
         return out
 
 
@@ -186,12 +199,9 @@ def _search(docs: DataFrame, items: list[tuple[int, str]], similarity: float) ->
             for a, b in slices(ends) if index else ():
                 plain = PLAIN[data[ends[a] : ends[b]]]
                 bounds = ends[a : b + 1] - ends[a]
-                for k, begin, end, edits in index.search(plain):
-                    # A match must lie in one document.
-                    row = int(np.searchsorted(bounds, begin, side="right")) - 1
-                    if end <= bounds[row + 1]:
-                        low = int(bounds[row])
-                        rows.append((doc_ids[a + row], index.ids[k], begin - low, end - low, edits))
+                for k, row, begin, end, edits in index.search(plain, bounds):
+                    low = int(bounds[row])
+                    rows.append((doc_ids[a + row], index.ids[k], begin - low, end - low, edits))
             yield record_batch(schema, *(zip(*rows) if rows else [[]] * 5))
 
     schema = pa.schema(

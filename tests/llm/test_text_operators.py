@@ -197,6 +197,15 @@ def test_benchmark_items_are_found_with_edits(spark, words):
     assert {r.doc_id for r in left.collect()} == {0, 2, 5, 6, 7, None}
 
 
+def test_items_cut_off_at_the_border_of_a_document_are_found(words):
+    item, before, after = (" ".join(words(n)) for n in (50, 40, 40))
+    index = decontaminate.ItemIndex([(7, item)], 0.8)
+    texts = [before + " " + item[:-15], after, before, item[15:] + " " + after, item, item[12:]]
+    data = [np.frombuffer(t.encode(), np.uint8) for t in texts]
+    found = index.search(np.concatenate(data), np.cumsum([0, *map(len, data)]))
+    assert [(row, edits) for _, row, _, _, edits in found] == [(0, 15), (3, 15), (4, 0), (5, 12)]
+
+
 def test_strict_spans_and_masking(spark):
     # Made-up addresses and numbers.
     text = "é mail a.b@c.org, 10.0.0.255 or 300.1.1.1; card 4111 1111 1111 1111 call +1 (202) 555-0100."
