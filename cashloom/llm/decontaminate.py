@@ -29,7 +29,10 @@ SAMPLED = 5
 # Items searched in one pass over the documents.
 ITEMS_PER_PASS = 5_000
 PLAIN = np.where(BLANK, ord(" "), LOWER).astype(np.uint8)
+# Choices drawn for a walk; a longer one takes them again from the start.
 STEPS_KEPT = 4096
+# Bytes of embeddings held at once.
+EMBEDDED_BYTES = 1 << 26
 
 
 def seed_hashes(data: np.ndarray) -> np.ndarray:
@@ -86,7 +89,8 @@ class ItemIndex:
         texts = [PLAIN[np.frombuffer(t.encode(), np.uint8)] for _, t in items]
         self.texts = [t.tobytes() for t in texts]
         self.sizes = np.array([len(t) for t in texts])
-        self.edits = [int((1 - similarity) * n) for n in self.sizes]
+        # In whole thousandths, since (1 - 0.8) * 50 is a little less than 10.
+        self.edits = [round((1 - similarity) * 1000) * len(t) // 1000 for t in texts]
         seeds = [seed_hashes(t) for t in texts]
         owner, offset = np.repeat(np.arange(len(texts)), [len(s) for s in seeds]), [np.arange(len(s)) for s in seeds]
         order = np.argsort(flat := np.concatenate(seeds), kind="stable")
@@ -95,7 +99,7 @@ class ItemIndex:
         self.known = np.zeros(1 << 22, bool)
         self.known[self.seeds >> np.uint64(42)] = True
 
-        self.steps = min(STEPS_KEPT, WALK * int(self.sizes.max()))
+        self.steps = WALK * int(self.sizes.max())
         ends = np.cumsum(self.sizes)
         self.choices, data = walk_choices(), np.concatenate(texts)
         self.walks = [embed(data, ends - self.sizes, ends - self.sizes, ends, c, self.steps) for c in self.choices]
@@ -132,7 +136,7 @@ class ItemIndex:
             open_rows = np.flatnonzero(~found)
             own = embed(data, start[open_rows], low[open_rows], high[open_rows], choices, self.steps)
             same = own == walk[:, item[open_rows]]
-            reach = np.minimum(WALK * self.sizes[item[open_rows]], self.steps)
+            reach = WALK * self.sizes[item[open_rows]]
             for places in samples:
                 rows = (places[:, None] * reach).astype(np.int64)
                 found[open_rows] |= same[rows, np.arange(len(open_rows))].all(axis=0)
@@ -146,7 +150,10 @@ class ItemIndex:
         item, row, start = self.windows(data, bounds)
         if not len(item):
             return []
-        keep = self.alike(data, item, start, bounds[row], bounds[row + 1])
+        block = max(1, EMBEDDED_BYTES // self.steps)
+        parts = (slice(k, k + block) for k in range(0, len(item), block))
+        keep = [self.alike(data, item[p], start[p], bounds[row[p]], bounds[row[p] + 1]) for p in parts]
+        keep = np.concatenate(keep)
         out, text, done = [], data.tobytes(), {}
         for k, row, at in zip(item[keep].tolist(), row[keep].tolist(), start[keep].tolist()):
             if at < done.get((k, row), at):
@@ -168,6 +175,14 @@ class ItemIndex:
         return out
 
 
+def item_indexes(items: list[tuple[int, str]], similarity: float) -> list[ItemIndex]:
+    """One index for all items of usual size and one for each doubling beyond, as walks are as long as the longest item."""
+    by_size: dict[int, list] = {}
+    for item in items:
+        by_size.setdefault((WALK * len(item[1].encode()) // STEPS_KEPT).bit_length(), []).append(item)
+    return [ItemIndex(own, similarity) for own in by_size.values()]
+
+
 FOUND = "doc_id long, item_id long, begin_byte long, end_byte long, edits int"
 
 
@@ -192,16 +207,17 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
 
 def _search(docs: DataFrame, items: list[tuple[int, str]], similarity: float) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ItemIndex(items, similarity) if items else None
+        indexes = item_indexes(items, similarity)
         for batch in batches:
             data, ends = utf8(batch.column("text"))
             doc_ids, rows = batch.column("doc_id").to_pylist(), []
-            for a, b in slices(ends) if index else ():
+            for a, b in slices(ends) if indexes else ():
                 plain = PLAIN[data[ends[a] : ends[b]]]
                 bounds = ends[a : b + 1] - ends[a]
-                for k, row, begin, end, edits in index.search(plain, bounds):
-                    low = int(bounds[row])
-                    rows.append((doc_ids[a + row], index.ids[k], begin - low, end - low, edits))
+                for index in indexes:
+                    for k, row, begin, end, edits in index.search(plain, bounds):
+                        low = int(bounds[row])
+                        rows.append((doc_ids[a + row], index.ids[k], begin - low, end - low, edits))
             yield record_batch(schema, *(zip(*rows) if rows else [[]] * 5))
 
     schema = pa.schema(

@@ -206,6 +206,16 @@ def test_items_cut_off_at_the_border_of_a_document_are_found(words):
     assert [(row, edits) for _, row, _, _, edits in found] == [(0, 15), (3, 15), (4, 0), (5, 12)]
 
 
+def test_copies_at_the_edit_limit_and_long_items_edited_at_the_start_are_found(words):
+    short, long = "".join(words(40))[:50], " ".join(words(1500))
+    # One edit in each of the first 320 groups of nine characters leaves no seed there.
+    edited = "".join("#" + long[i + 1 : i + 9] for i in range(0, 2880, 9)) + long[2880:]
+    indexes = decontaminate.item_indexes([(0, short), (1, long)], 0.8)
+    texts = [np.frombuffer(t.encode(), np.uint8) for t in (short[:40], edited)]
+    found = [index.search(t, np.array([0, len(t)])) for index, t in zip(indexes, texts)]
+    assert [[row[4] for row in rows] for rows in found] == [[10], [320]]
+
+
 def test_strict_spans_and_masking(spark):
     # Made-up addresses and numbers.
     text = "é mail a.b@c.org, 10.0.0.255 or 300.1.1.1; card 4111 1111 1111 1111 call +1 (202) 555-0100."
