@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cashloom.llm.components import components
 from cashloom.llm.hashing import SHINGLE_WORDS, shingles, words
-from cashloom.llm.tables import keyed, record_batch, slices, stored, text_session, utf8
+from cashloom.llm.tables import keyed, record_batch, row_key, slices, stored, text_session, utf8
 
 SIMILARITY = 80
 # A prefix shingle with more than this share of all prefix entries moves to the end of the
@@ -91,6 +91,11 @@ def similar_groups(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     words, or a null one, has none and stays alone, as does a row whose doc_id is null unless it
     is linked to others.  Repeated rows each get their own result row.
     """
+    return _grouped(docs, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def _grouped(docs: DataFrame, percent: int) -> DataFrame:
+    """The similar groups with each row's key and its component, which is null for texts without words."""
     text_session(docs.sparkSession)
     docs = keyed(docs)
     sketches = stored(docs.mapInArrow(_sketch(np.zeros(0, np.uint64), percent), SKETCH), "sketches")
@@ -108,9 +113,10 @@ def similar_groups(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
         "class", "least_id", F.coalesce("component", "node").alias("component")
     )
     least = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = labelled.join(least, "component").select("class", "component_id")
+    named = labelled.join(least, "component").select("class", "component", "component_id")
     alone = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return sketches.join(named, "class", "left").select("doc_id", "n_shingles", alone.alias("component_id"))
+    grouped = sketches.join(named, "class", "left")
+    return grouped.select("doc_id", "doc_key", "n_shingles", "component", alone.alias("component_id"))
 
 
 def _prefix_keys(docs: DataFrame, sketches: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -297,8 +303,13 @@ def overlap_search(query: np.ndarray, sets: list[np.ndarray], percent: int) -> l
 def one_of_each_group(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each group of similar ones: that with the smallest doc_id.
 
-    Of rows with the same doc_id one stays; rows with a null doc_id all stay.
+    Of verbatim repeated rows one stays; rows with the same doc_id but unrelated texts all do, and
+    so do rows with a null doc_id.
     """
-    first = similar_groups(docs, percent).filter("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.union(docs.filter("doc_id is null")).select(docs.columns)
+    group = F.coalesce("component", "doc_key").alias("group")
+    grouped = _grouped(docs, percent).filter("doc_id is not null")
+    first = grouped.groupBy(group).agg(F.min(F.struct("doc_id", "doc_key")).alias("first"))
+    first = first.select(F.col("first.doc_key").alias("_row_key")).distinct()
+    kept = docs.filter("doc_id is not null").withColumn("_row_key", row_key())
+    kept = kept.join(first, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(docs.columns)
+    return kept.union(docs.filter("doc_id is null"))

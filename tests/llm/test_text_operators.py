@@ -135,6 +135,13 @@ def test_similar_groups_match_brute_force(spark, words):
     }
 
 
+def test_unrelated_texts_with_one_id_both_stay(spark, words):
+    first, second = " ".join(words(40)), " ".join(words(40))
+    rows = [(1, first), (1, second), (1, second), (2, first + " more"), (3, ""), (None, first)]
+    kept = jaccard.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, first), (1, second), (3, ""), (None, first)], key=str)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 20)] + [(100, i) for i in range(101, 130)] + [(5, 5), (None, 3)]
     got = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
