@@ -48,10 +48,15 @@ class ToxicityModel:
         return sigmoid(self.slope * self.highest(word_table(data, offsets)).astype(float) + self.offset)
 
 
+def learned_labels(labels: DataFrame) -> DataFrame:
+    """The valid labels outside the held-out quarter."""
+    return labels.filter("toxic in (0, 1)").select("doc_id", "toxic").filter(~held_out())
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame) -> list[tuple[str, int]]:
     """(text, toxic) of a bounded sample of labelled texts outside the held-out quarter."""
-    known = labels.filter("toxic in (0, 1)").select("doc_id", "toxic").filter(~held_out())
-    texts = docs.select("doc_id", "text").filter(F.octet_length("text") <= LEARNED_BYTES).join(known, "doc_id")
+    texts = docs.select("doc_id", "text").filter(F.octet_length("text") <= LEARNED_BYTES)
+    texts = texts.join(learned_labels(labels), "doc_id")
     out = []
     for toxic, most in ((0, CLEAN_TEXTS), (1, TOXIC_TEXTS)):
         chosen = texts.filter(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "text").limit(most)
@@ -127,5 +132,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learns from ``labels`` (doc_id, toxic) of the texts in ``docs``, leaving out the held-out quarter."""
-    return train(labelled_sample(docs, labels))
+    """Learns from ``labels`` (doc_id, toxic) of the texts in ``docs``, leaving out the held-out quarter.
+
+    The sample holds a larger share of toxic texts than a large table does, so the offset is moved
+    to the share among all labels; otherwise a text's score would grow with the table.
+    """
+    sample = labelled_sample(docs, labels)
+    model = train(sample)
+    toxic = sum(label for _, label in sample)
+    if 0 < toxic < len(sample):
+        counts = {r.toxic: r["count"] for r in learned_labels(labels).groupBy("toxic").count().collect()}
+        model.offset += float(np.log(counts[1] / counts[0]) - np.log(toxic / (len(sample) - toxic)))
+    return model

@@ -249,6 +249,15 @@ def test_toxic_words_are_learned(spark, words):
     assert toxicity.score_toxicity(frame(spark, ODD), model).filter("toxicity between 0 and 1").count() == len(ODD) + 2
 
 
+def test_toxicity_follows_the_share_of_all_labels(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TOXIC_TEXTS", 20)
+    monkeypatch.setattr(toxicity, "CLEAN_TEXTS", 40)
+    docs = spark.range(600).select(F.col("id").alias("doc_id"), F.lit("the same words in every text").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("toxic"))
+    scored = toxicity.score_toxicity(docs.limit(1), toxicity.toxicity_model(docs, labels)).first()
+    assert abs(scored.toxicity - 0.1) < 0.03
+
+
 def test_nearest_vectors_match_brute_force(spark):
     points = np.random.default_rng(3).standard_normal((600, 16))
     points[7] = points[8]
