@@ -54,14 +54,20 @@ def learned_labels(labels: DataFrame) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame) -> list[tuple[str, int]]:
-    """(text, toxic) of a bounded sample of labelled texts outside the held-out quarter."""
-    texts = docs.select("doc_id", "text").filter(F.octet_length("text") <= LEARNED_BYTES)
-    texts = texts.join(learned_labels(labels), "doc_id")
-    out = []
-    for toxic, most in ((0, CLEAN_TEXTS), (1, TOXIC_TEXTS)):
-        chosen = texts.filter(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "text").limit(most)
-        out += [(r.text, toxic) for r in chosen.select("text").collect()]
-    return out
+    """(text, toxic) of a bounded sample of labelled texts outside the held-out quarter.
+
+    Ids are chosen first, so that only the texts of the sample leave their tasks.
+    """
+    short = docs.filter(F.octet_length("text") <= LEARNED_BYTES)
+    labelled = short.select("doc_id").join(learned_labels(labels), "doc_id").distinct()
+    chosen = [
+        labelled.filter(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+        for toxic, most in ((0, CLEAN_TEXTS), (1, TOXIC_TEXTS))
+    ]
+    # At most CLEAN_TEXTS + TOXIC_TEXTS ids.  Of repeated ids one text is taken.
+    texts = short.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    rows = texts.groupBy("toxic", "doc_id").agg(F.min("text").alias("text")).collect()
+    return [(r.text, r.toxic) for r in sorted(rows, key=lambda r: (r.toxic, r.doc_id))]
 
 
 def train(sample: list[tuple[str, int]]) -> ToxicityModel:
