@@ -6,16 +6,19 @@ enough to compare between runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashloom.llm import (
+    codes,
     decontaminate,
     jaccard,
+    language,
     neighbours,
     packing,
     passages,
     personal_data,
+    ranking,
     repeats,
     token_counts,
     token_files,
@@ -57,10 +60,12 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
 def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in each document: counts of the strict kinds and all spans."""
     found = personal_data.find_personal_data(table(spark, folder, "documents").select("doc_id", "text"))
-    counts = [
-        F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-        for k, kind in enumerate(personal_data.KINDS[:4])
-    ]
+
+    def count(kind: str) -> Column:
+        number = personal_data.KINDS.index(kind)
+        return F.size(F.filter("base", lambda s: s["kind"] == number)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in ("email", "ip", "card", "phone")]
     base = F.sha2(personal_data.described("base").cast("binary"), 256)
     return found.select(
         "doc_id", *counts, base.alias("base_sha256"), personal_data.described("spans").alias("spans")
@@ -97,3 +102,25 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest vectors of every hundredth vector."""
     return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % QUERY_EVERY == 0)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of each document, learned from three quarters of the known ones."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    found = language.predict_languages(docs, language.language_model(docs))
+    return found.select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Short code of each vector with its error, and the digest of the codebooks behind the codes."""
+    vectors = codes.usable_vectors(table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    codebooks = codes.fit_codebooks(vectors)
+    coded = codes.with_label_error(codes.encode(vectors, codebooks))
+    code = F.array_join(F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0")), "")
+    digest = F.lit(codes.fingerprint(codebooks)).alias("codebooks_sha256")
+    return coded.select("vec_id", code.alias("code"), "error", "label_error", digest)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return ranking.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
