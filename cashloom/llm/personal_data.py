@@ -20,11 +20,13 @@ KINDS = ["email", "ip", "card", "phone", "number", "secret"]
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 # A run of name characters is tried from its start only, or from where the last match ended,
-# which keeps long runs without an @ linear and finds the same matches.
+# which keeps long runs without an @ linear and finds the same matches; so does a run of digits for
+# IP addresses.  Nothing follows the repeated groups, so they need not give characters back; without
+# that, Java's matcher would go one call deeper for each repeat.
 NAME = "[A-Za-z0-9._%+-]"
-EMAIL = rf"(?:(?<!{NAME})|\G){NAME}++@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
-IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
-CARD = r"[0-9]([\x20-]?[0-9])+"
+EMAIL = rf"(?:(?<!{NAME})|\G){NAME}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
+CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?:[A-Za-z0-9_+/-]{24,}+|[0-9](?:[\x20./-]?[0-9]){8,}+)"
 
@@ -33,6 +35,7 @@ OTHER_CUES = r"(?i)\b(isbn|issn|doi|version|page|order|invoice|article|section)\
 VOTES = ["shape", "cue", "around"]
 FEATURES = [*VOTES, "letters", "size"]
 CONTEXT = 24
+SLICE = 200
 ROUNDS = 50
 
 
@@ -55,9 +58,26 @@ def matches(text: Column, pattern: str, worth: Column) -> Column:
         grown = F.concat(done["out"], F.array(match).cast(found))
         return F.struct(end, F.when(part["value"].isNull(), done["out"]).otherwise(grown)).cast(state)
 
+    def located(some: Column, at: Column) -> Column:
+        return F.aggregate(some, F.struct(at, none).cast(state), add, lambda done: done["out"])
+
+    # Growing one long array copies it for each match, so matches are located a slice at a time.
     none = F.array().cast(found)
-    every = F.aggregate(parts, F.struct(F.lit(0), none).cast(state), add, lambda done: done["out"])
-    return F.when(worth, every).otherwise(none)
+
+    def length(some: Column) -> Column:
+        return F.aggregate(some, F.lit(0), lambda n, p: n + F.length(p["gap"]) + F.coalesce(F.length(p["value"]), F.lit(0)))
+
+    def by_slice(parts: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(parts), F.lit(SLICE))
+        slices = F.transform(firsts, lambda k: F.slice(parts, k, F.lit(SLICE)))
+        ends = F.aggregate(slices, F.array(F.lit(0)), lambda ends, s: F.concat(ends, F.array(F.element_at(ends, -1) + length(s))))
+        return F.flatten(F.zip_with(slices, F.slice(ends, F.lit(1), F.size(firsts)), located))
+
+    def every(parts: Column) -> Column:
+        return F.when(F.size(parts) <= SLICE, located(parts, F.lit(0))).otherwise(by_slice(parts))
+
+    # The one-element array evaluates the parts once, however often they are used.
+    return F.when(worth, F.transform(F.array(parts), every)[0]).otherwise(none)
 
 
 def digits(value: Column) -> Column:
@@ -191,9 +211,16 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with ``base`` and ``spans``, arrays of (start, kind, end) in code points, end exclusive.
 
     ``kind`` is an index into ``KINDS``; ``spans`` holds the base spans and the accepted candidates,
-    by start and kind.  A null or empty text has none.  All rows and other columns stay.
+    by start and kind.  A null or empty text has none.  All rows and other columns stay; columns that
+    are named ``base`` or ``spans`` already are replaced.
     """
-    found = with_base_spans(docs)
+    kept = [c for c in docs.columns if c not in ("base", "spans")]
+    return _spans(docs).select(*(F.col("row")[c].alias(c) for c in kept), "base", "spans")
+
+
+def _spans(docs: DataFrame) -> DataFrame:
+    """(row, text, base, spans), where ``row`` holds the columns of ``docs``, whatever their names."""
+    found = with_base_spans(docs.select(F.struct("*").alias("row"), "text"))
     accepted = fit_classifier(found).accepts
     more = F.transform(
         F.filter("candidates", accepted),
@@ -229,6 +256,5 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     def rest(done: Column) -> Column:
         return F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
 
-    found = find_personal_data(docs)
     masked = F.when(F.size("spans") > 0, F.aggregate("spans", start, replace, rest)).otherwise(text)
-    return found.withColumn("text", masked).select(docs.columns)
+    return _spans(docs).select(*((masked if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns))
