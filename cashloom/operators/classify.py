@@ -6,13 +6,15 @@ a refund, and the refund test needs the whole snapshot's outflow categories.
 
 Every function takes and returns a DataFrame keyed by (export_id, line_no);
 household settings are the profile columns attached by ``attach_profiles``.
-Per-snapshot sets (the expense categories) are grouped by
-(household_id, export_id), so the same code classifies one snapshot per
-household or every historical file of a household side by side.
+The expense categories are grouped by ``keys``: the household for one ledger
+per household, whatever files its lines come from, or the household and export
+to classify every file of a household side by side.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from cashloom.functions.rules import (
 from cashloom.functions.text import in_array
 from cashloom.operators.profiles import PROFILE_COLUMNS
 
-SNAPSHOT_KEY = ["household_id", "export_id"]
+LEDGER_KEY = ("household_id",)
 
 FLOWS = ("expense", "refund", "income", "transfer_in", "transfer_out", "ignored")
 SPEND_FLOWS = ("expense", "refund")
@@ -94,26 +96,26 @@ def with_transfer_flag(overridden: DataFrame) -> DataFrame:
     return overridden.withColumn("is_transfer", F.when(F.col("amount") < 0, flag))
 
 
-def expense_categories(overridden: DataFrame) -> DataFrame:
-    """Distinct non-null categories with an outflow, per snapshot, transfers included."""
+def expense_categories(overridden: DataFrame, keys: Sequence[str] = LEDGER_KEY) -> DataFrame:
+    """Distinct non-null categories with an outflow, per ledger, transfers included."""
     return (
         overridden.where((F.col("amount") < 0) & F.col("category").isNotNull())
-        .select(*SNAPSHOT_KEY, "category")
+        .select(*keys, "category")
         .distinct()
     )
 
 
-def with_inflow_labels(flagged: DataFrame, spend_categories: DataFrame) -> DataFrame:
+def with_inflow_labels(flagged: DataFrame, spend_categories: DataFrame, keys: Sequence[str] = LEDGER_KEY) -> DataFrame:
     """Adds ``inflow_flow``, ``income_source`` and ``rule_id`` for inflows.
 
     Precedence: the first matching income rule, then an incoming-transfer
-    category, then a spending category of the same snapshot (a refund), then
+    category, then a spending category of the same ledger (a refund), then
     true income labelled by its category.  The spending-category lookup is a
-    join on (household_id, export_id, category) against a table with one row per
+    join on the ledger and category against a table with one row per
     category, so it never gathers a category's rows in one place.
     """
     marked = spend_categories.withColumn("is_spend_category", F.lit(True))
-    joined = flagged.join(marked, [*SNAPSHOT_KEY, "category"], "left")
+    joined = flagged.join(marked, [*keys, "category"], "left")
     rule = first_income_rule(F.col("income_rules"), F.col("statement"), F.col("merchant"))
     inflow = F.coalesce(F.col("amount") > 0, F.lit(False))
     flow = (
@@ -173,17 +175,17 @@ def correct_lines(deduped: DataFrame, profiles: DataFrame) -> DataFrame:
     return rows.select(*deduped.columns, "original_category", "is_transfer")
 
 
-def label_lines(corrected: DataFrame, profiles: DataFrame) -> DataFrame:
+def label_lines(corrected: DataFrame, profiles: DataFrame, keys: Sequence[str] = LEDGER_KEY) -> DataFrame:
     """Second pass: flows of the corrected lines.
 
     The spending categories are aggregated from the corrected lines, and only
     inflows are joined with the income part of the profile and with those
     categories; outflows and ignored lines pass straight through.
     """
-    cats = expense_categories(corrected)
+    cats = expense_categories(corrected, keys)
     is_inflow = F.coalesce(F.col("amount") > 0, F.lit(False))
     inflows = attach_profiles(corrected.where(is_inflow), profiles.select(*LABEL_PROFILE))
-    labelled = with_inflow_labels(inflows, cats).drop(*LABEL_PROFILE[1:])
+    labelled = with_inflow_labels(inflows, cats, keys).drop(*LABEL_PROFILE[1:])
     rest = corrected.where(~is_inflow).select(
         "*",
         F.lit(None).cast("string").alias("inflow_flow"),

@@ -243,7 +243,7 @@ REFUND_MATCHES = over_ledger("""
 
 LATEST_SNAPSHOT = """
   SELECT household_id, export_id, file_path, modified_ts FROM (
-    SELECT f.*, row_number() OVER (PARTITION BY household_id ORDER BY modified_ts DESC, file_path DESC, landed_ts DESC, export_id DESC) AS rn
+    SELECT f.*, row_number() OVER (PARTITION BY household_id ORDER BY modified_ts DESC, file_path DESC, export_id DESC) AS rn
     FROM export_files f
     WHERE starts_with(file_path, '/landing/' || CAST(household_id AS VARCHAR) || '/')
       AND length(file_path) > length('/landing/' || CAST(household_id AS VARCHAR) || '/')
@@ -385,7 +385,7 @@ COERCE_AMOUNTS = r"""
 
 FILE_PAIRS = """,
 ranked_files AS (
-  SELECT q.*, row_number() OVER (PARTITION BY household_id ORDER BY modified_ts DESC, file_path DESC, landed_ts DESC, export_id DESC) AS newest
+  SELECT q.*, row_number() OVER (PARTITION BY household_id ORDER BY modified_ts DESC, file_path DESC, export_id DESC) AS newest
   FROM qual q WHERE qualifies
 ),
 pair AS (
@@ -460,7 +460,7 @@ RESTATED_MONTHS = HISTORY_STEPS + f"""
 ),
 seq AS (
   SELECT household_id, export_id,
-    row_number() OVER (PARTITION BY household_id ORDER BY modified_ts, file_path, landed_ts, export_id) AS n
+    row_number() OVER (PARTITION BY household_id ORDER BY modified_ts, file_path, export_id) AS n
   FROM qual WHERE qualifies
 ),
 pairs AS (

@@ -5,8 +5,7 @@ household's landing folder, its name ends with ``.csv`` (case matters) and its
 lower-cased name contains ``transaction``.  Partial downloads (``.part``),
 upper-case ``.CSV`` copies, archive sub-folders and renamed copies therefore
 never become a snapshot.  The newest qualifying file by modification time wins;
-a tie goes to the greater path, then to the later landing (a path written
-again holds the later file), then to the greater export id.
+a tie goes to the greater path, then to the greater export id.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 LANDING_ROOT = "/landing"
 
 # Columns that order a household's qualifying files, oldest first.
-SNAPSHOT_ORDER = ("modified_ts", "file_path", "landed_ts", "export_id")
+SNAPSHOT_ORDER = ("modified_ts", "file_path", "export_id")
 
 
 def qualifies(landing_root: str = LANDING_ROOT) -> Column:

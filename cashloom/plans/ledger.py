@@ -117,7 +117,7 @@ class LedgerPlan:
     @cached_property
     def ledger(self) -> DataFrame:
         """Classified ledger (``LEDGER_COLUMNS`` plus audit columns), partitioned by month."""
-        return self.store(label_lines(self.corrected, self.profiles), "classified_ledger", partition_by="month")
+        return self.store(label_lines(self.corrected, self.profiles, self.keys), "classified_ledger", partition_by="month")
 
     @cached_property
     def cube(self) -> DataFrame:
