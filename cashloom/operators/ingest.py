@@ -103,24 +103,24 @@ def ingest_exports(lines: DataFrame, export_files: DataFrame, keep_raw: bool = F
 
 
 def quarantine(typed_with_raw: DataFrame) -> DataFrame:
-    """Lines that could not be typed (``valid`` false), with their raw text."""
-    return typed_with_raw.where(~F.col("valid")).select(
-        "household_id", "export_id", "line_no", *[f"raw_{c}" for c in RAW_COLUMNS]
-    )
+    """Lines that could not be typed (``valid`` false): their keys, which come first, and their raw text."""
+    raw = [f"raw_{c}" for c in RAW_COLUMNS]
+    return typed_with_raw.where(~F.col("valid")).select(*typed_with_raw.columns[:3], *raw)
 
 
 def write_ingested(typed_with_raw: DataFrame, typed_path: str, quarantine_path: str) -> None:
     """Writes the typed table partitioned by month and the quarantine table.
 
-    The typed lines are range-partitioned on (month, household, file, line) so
+    The typed lines are range-partitioned on month, household, file and line, so
     each task writes few month folders, and kept (memory, then disk) for the
     second write instead of being typed twice.
     """
-    laid_out = typed_with_raw.repartitionByRange("month", "household_id", "export_id", "line_no").persist(
+    laid_out = typed_with_raw.repartitionByRange("month", *typed_with_raw.columns[:3]).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
-        laid_out.select(*TYPED_COLUMNS).write.mode("overwrite").partitionBy("month").parquet(typed_path)
+        typed = laid_out.drop(*(f"raw_{c}" for c in RAW_COLUMNS))
+        typed.write.mode("overwrite").partitionBy("month").parquet(typed_path)
         quarantine(laid_out).write.mode("overwrite").parquet(quarantine_path)
     finally:
         laid_out.unpersist()

@@ -1,19 +1,9 @@
 """Reading a landing folder of CSV exports into the landed-table layout.
 
-``read_landing(spark, root)`` lists every file under ``root`` (one folder per
-household, named by its id) and returns two DataFrames shaped like the
-``export_files`` and ``export_lines`` tables, so the whole library runs on
-real exports:
-
-* the listing comes from the ``binaryFile`` source without reading content;
-* lines are read as CSV without a header, with quoted cells that may hold
-  commas, doubled quotes and line breaks (``multiLine``), so each file is read
-  in order by one task;
-* the first record of a file is its header, and every cell is bound to a
-  column by that header's names, so files with and without
-  ``Original Statement`` (or with columns in another order) read alike;
-* the widest header sets the number of cells read, and blank header cells keep
-  their place.
+``read_landing(spark, root)`` reads every file under ``root`` (one folder per household, named by its
+id) and returns two DataFrames shaped like the ``export_files`` and ``export_lines`` tables, so the
+whole library runs on real exports.  Each file is read once: its records are written under the
+checkpoint folder, and both tables come from there.
 """
 
 from __future__ import annotations
@@ -21,20 +11,12 @@ from __future__ import annotations
 import os
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# CSV header name -> export_lines column.
-HEADER_COLUMNS = {
-    "Date": "txn_date",
-    "Merchant": "merchant",
-    "Category": "category",
-    "Account": "account",
-    "Original Statement": "original_statement",
-    "Notes": "notes",
-    "Amount": "amount",
-    "Tags": "tags",
-}
+from cashloom.session import new_work_dir
+from cashloom.sources.csv_text import landed_csv
+from cashloom.sources.tables import SCHEMAS
 
 
 def _relative(path: Column, root_path: str) -> Column:
@@ -55,82 +37,40 @@ def _root_path(root: str) -> str:
     return path.rstrip("/") + "/"
 
 
-def _plain_uri(uri: Column) -> Column:
-    """A file URI without percent-encoding or a doubled scheme slash, for matching listings."""
-    return F.regexp_replace(_decode(uri), "^([a-z]+):/+", "$1:/")
-
-
 def export_id(path: Column, modified: Column) -> Column:
     """A stable file key from path and modification time."""
     return F.xxhash64(path, modified)
 
 
-def header_width(spark: SparkSession, root: str) -> int:
-    """Most cells that the first line of any file under ``root`` can hold; quoted commas count too."""
-    lines = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(root)
-        .select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"), "value")
-    )
-    cells = F.size(F.split("value", ",", -1))
-    first = lines.groupBy("file").agg(F.min(F.struct("at", cells.alias("cells"))).alias("line"))
-    return first.agg(F.max("line.cells")).first()[0] or 1
-
+def csv_files(files: DataFrame, root: str, landing_root: str = "/landing") -> DataFrame:
+    """Rows of the ``binaryFile`` source below ``root`` as files with their text in ``content``.
 
-def read_landing(spark: SparkSession, root: str, landing_root: str = "/landing") -> tuple[DataFrame, DataFrame]:
-    """(export_files, export_lines) for every file under ``root``."""
-    root_path = _root_path(root)
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modified_ts"), "length")
-    )
-    rel = _relative(F.col("path"), root_path)
-    files = listing.select(
-        export_id(F.col("path"), F.col("modified_ts")).alias("export_id"),
+    The first folder below ``root`` is the household.  Bytes that are not UTF-8 become replacement marks.
+    """
+    rel = _relative(F.col("path"), _root_path(root))
+    modified = F.col("modificationTime").cast("timestamp_ntz")
+    return files.select(
+        export_id(F.col("path"), modified).alias("export_id"),
         F.split(rel, "/").getItem(0).try_cast("bigint").alias("household_id"),
         F.concat(F.lit(landing_root.rstrip("/") + "/"), rel).alias("file_path"),
         F.element_at(F.split(rel, "/"), -1).alias("file_name"),
-        "modified_ts",
-        F.col("modified_ts").alias("landed_ts"),
+        modified.alias("modified_ts"),
+        modified.alias("landed_ts"),
         F.col("length").alias("size_bytes"),
         F.lit(None).cast("string").alias("origin"),
-        _plain_uri(F.col("path")).alias("_uri"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
 
-    width = header_width(spark, root)
-    schema = ", ".join(f"c{i} string" for i in range(width))
-    cells = (
-        spark.read.schema(schema)
-        .option("header", "false")
-        .option("multiLine", "true")
-        .option("escape", '"')
-        .option("recursiveFileLookup", "true")
-        .csv(root)
-        .select("*", _plain_uri(F.col("_metadata.file_path")).alias("_uri"), F.monotonically_increasing_id().alias("_mid"))
-    )
-    record = F.row_number().over(Window.partitionBy("_uri").orderBy("_mid")) - 1
-    cells = cells.withColumn("_record", record)
-    values = F.array(*[F.col(f"c{i}") for i in range(width)])
-    last = F.coalesce(F.array_max(F.transform(values, lambda v, i: F.when(v.isNotNull(), i + 1))), F.lit(0))
-    headers = cells.where(F.col("_record") == 0).select(
-        "_uri", F.slice(F.transform(values, lambda v: F.coalesce(v, F.lit(""))), F.lit(1), last).alias("header")
-    )
-    files = files.join(headers, "_uri", "left").withColumn(
-        "header", F.coalesce("header", F.array().cast("array<string>"))
-    )
-    data = cells.where(F.col("_record") > 0).join(files.select("_uri", "export_id", "header"), "_uri")
 
-    def bound(name: str) -> Column:
-        pos = F.array_position(F.col("header"), name).cast("int")
-        return F.when(pos > 0, F.try_element_at(values, pos))
-
-    lines = data.select(
-        "export_id",
-        F.col("_record").cast("bigint").alias("line_no"),
-        *[bound(h).alias(c) for h, c in HEADER_COLUMNS.items()],
+def read_landing(spark: SparkSession, root: str, landing_root: str = "/landing") -> tuple[DataFrame, DataFrame]:
+    """(export_files, export_lines) for every file under ``root``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    rows = landed_csv(csv_files(files, root, landing_root))
+    path = new_work_dir(spark, "csv-landing")
+    rows.write.parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
+    columns = {name: [c.split(" ")[0] for c in SCHEMAS[name].split(", ")] for name in ("export_files", "export_lines")}
+    return (
+        rows.where(F.col("line_no").isNull()).select(*columns["export_files"]),
+        rows.where(F.col("line_no").isNotNull()).select(*columns["export_lines"]),
     )
-    file_cols = ["export_id", "household_id", "file_path", "file_name", "header", "modified_ts", "landed_ts",
-                 "size_bytes", "origin"]
-    return files.select(*file_cols), lines
