@@ -17,10 +17,12 @@ from cashloom.functions.dates import parse_txn_date
 from cashloom.functions.money import parse_amount
 from cashloom.operators import classify as cls
 from cashloom.operators import explore, history, insights, quality, reports
+from cashloom.operators.csv_ingest import csv_ingest as _csv_ingest, rejected_files
 from cashloom.operators.dedup import dedup_losses as _dedup_losses
 from cashloom.operators.dedup import merge_exports as _merge_exports
 from cashloom.operators.ingest import export_validation as _export_validation
 from cashloom.operators.ingest import TYPED_COLUMNS, ingest_exports as _ingest, write_ingested
+from cashloom.operators.rule_effects import lines_without_rule, rule_effects as _rule_effects
 from cashloom.operators.snapshots import latest_and_previous, latest_snapshot as _latest, ordered_files
 from cashloom.plans import build
 from cashloom.plans.ledger import LedgerPlan, plan_for
@@ -89,6 +91,20 @@ def ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(typed.schema).parquet(typed_path).select(*TYPED_COLUMNS)
 
 
+def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Types every record of the landed CSV files; returns the typed table.
+
+    Beside it, records that cannot be typed are written with their raw text, and files that hold no
+    export are listed with the columns they lack.
+    """
+    files, work = skew_safe(spark).read.parquet(f"{folder}/csv_files.parquet"), new_work_dir(spark, "csv-ingest")
+    typed = _csv_ingest(files, keep_raw=True)
+    write_ingested(typed, os.path.join(work, "typed"), os.path.join(work, "quarantine"))
+    rejected_files(files).write.parquet(os.path.join(work, "rejected"))
+    columns = [c for c in typed.columns if not c.startswith("raw_")]
+    return spark.read.schema(typed.select(columns).schema).parquet(os.path.join(work, "typed")).select(columns)
+
+
 def export_validation(spark: SparkSession, folder: str) -> DataFrame:
     i = _inputs(spark, folder)
     return _export_validation(i.export_lines, i.export_files)
@@ -228,6 +244,17 @@ def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return quality.ledger_reconciliation(_plan(spark, folder).ledger)
 
 
+def rule_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """What each override, income and transfer rule changes in its household's ledger."""
+    plan = _plan(spark, folder)
+    without_rule = lines_without_rule(plan.ledger, plan.profiles, plan.inputs.transfer_rules)
+    path = new_work_dir(spark, "lines-without-rule")
+    without_rule.write.parquet(path)
+    without_rule = spark.read.schema(without_rule.schema).parquet(path)
+    rules = {name: getattr(plan.inputs, name) for name in ("override_rules", "income_rules", "transfer_rules")}
+    return _rule_effects(without_rule, plan.ledger, rules)
+
+
 # Build, dry run and stored reports
 
 
