@@ -39,41 +39,32 @@ def override_counts(hits: DataFrame, override_rules: DataFrame) -> DataFrame:
     )
 
 
-def stage_counts(snapshot_lines: DataFrame, deduped: DataFrame, ledger: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Row counts after each build stage per household with a snapshot."""
-    read = snapshot_lines.select("household_id", "line_no").distinct().groupBy("household_id").agg(
-        F.count(F.lit(1)).alias("rows_read")
-    )
+def stage_counts(
+    snapshot_lines: DataFrame | None, deduped: DataFrame, ledger: DataFrame, snapshots: DataFrame
+) -> DataFrame:
+    """Row counts after each build stage per household with a snapshot.
+
+    Without ``snapshot_lines`` there is no ``rows_read``, and the exports need not be read again.
+    """
+    out = snapshots.select("household_id")
+    if snapshot_lines is not None:
+        read = snapshot_lines.select("household_id", "line_no").distinct()
+        out = out.join(read.groupBy("household_id").agg(F.count(F.lit(1)).alias("rows_read")), "household_id", "left")
     kept = deduped.groupBy("household_id").agg(F.count(F.lit(1)).alias("rows_after_dedup"))
     flows = ledger.groupBy("household_id").agg(
         F.count(F.lit(1)).alias("rows_in_scope"),
+        (F.count(F.lit(1)) == 0).alias("empty_scope"),
         F.count_if(F.col("flow").isin("expense", "refund")).alias("spend_rows"),
         F.count_if(F.col("flow") == "income").alias("income_rows"),
         F.count_if(F.col("flow") == "transfer_in").alias("transfer_in_rows"),
         F.count_if(F.col("flow") == "transfer_out").alias("transfer_out_rows"),
         F.count_if(F.col("flow") == "ignored").alias("ignored_rows"),
     )
-    out = snapshots.select("household_id").join(read, "household_id", "left").join(kept, "household_id", "left")
-    out = out.join(flows, "household_id", "left")
-    counts = [
-        "rows_read",
-        "rows_after_dedup",
-        "rows_in_scope",
-        "spend_rows",
-        "income_rows",
-        "transfer_in_rows",
-        "transfer_out_rows",
-        "ignored_rows",
-    ]
-    out = out.select("household_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
-    return out.select(
-        "household_id",
-        "rows_read",
-        "rows_after_dedup",
-        "rows_in_scope",
-        (F.col("rows_in_scope") == 0).alias("empty_scope"),
-        *counts[3:],
-    )
+    out = out.join(kept, "household_id", "left").join(flows, "household_id", "left")
+    # Households without a line in scope have no row in ``flows``.
+    filled = {"empty_scope": F.coalesce("empty_scope", F.lit(True))}
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) if c not in filled else filled[c].alias(c) for c in out.columns[1:]]
+    return out.select("household_id", *counts)
 
 
 def ledger_reconciliation(ledger: DataFrame) -> DataFrame:

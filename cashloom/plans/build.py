@@ -105,19 +105,15 @@ def build_reports(plan: LedgerPlan, out_dir: str) -> DataFrame:
 def check_run(plan: LedgerPlan) -> DataFrame:
     """Dry run: evaluates every result set (no-op sink) and returns the findings per household.
 
-    ``plan`` should have no work folder so no table is stored; the ledger is
-    kept in the executors' cache instead, so the seven results do not each
-    recompute it.
+    ``plan`` should have no work folder so no table is stored; its stages are
+    kept in the executors' cache instead, so the exports are read once for all
+    results and findings.
     """
-    ledger = plan.ledger.persist(StorageLevel.MEMORY_AND_DISK)
-    cube = plan.cube.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with plan.kept_in_cache():
         for df in report_tables(plan).values():
             df.write.format("noop").mode("overwrite").save()
-        findings = quality.check_findings(stage_counts(plan), missing_accounts(plan), override_counts(plan))
+        stages = quality.stage_counts(None, plan.deduped, plan.ledger, plan.snapshots)
+        findings = quality.check_findings(stages, missing_accounts(plan), override_counts(plan))
         findings = findings.persist(StorageLevel.MEMORY_AND_DISK)
         findings.count()
         return findings
-    finally:
-        cube.unpersist()
-        ledger.unpersist()

@@ -18,8 +18,11 @@ and nothing is written (the dry run).
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,7 +110,8 @@ class LedgerPlan:
         """The lines to classify: ``history`` (merged exports) if given, else those of the snapshots."""
         if self._history is not None:
             return self._history
-        return self.store(dedup_first(self.snapshot_lines), "deduped")
+        # Notes and tags take no part in the ledger, so they stay out of the shuffle.
+        return self.store(dedup_first(self.snapshot_lines.drop("notes", "tags")), "deduped")
 
     @cached_property
     def corrected(self) -> DataFrame:
@@ -127,6 +131,20 @@ class LedgerPlan:
     def merchants(self) -> DataFrame:
         return self.store(merchant_cube(self.ledger, self.keys), "merchant_cube")
 
+    @contextmanager
+    def kept_in_cache(self) -> Iterator["LedgerPlan"]:
+        """Keeps the stages that later ones read several times in the executors' memory or on their disks.
+
+        For plans that store nothing: the exports are then read once.
+        """
+        names = ("deduped", "corrected", "ledger", "cube")
+        stages = [getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK) for name in names]
+        try:
+            yield self
+        finally:
+            for stage in reversed(stages):
+                stage.unpersist()
+
     @cached_property
     def household_settings(self) -> DataFrame:
         """Households having a snapshot, with their display settings."""

@@ -9,6 +9,7 @@ import pytest
 
 from cashloom.operators import explore
 from cashloom.plans import jobs
+from cashloom.plans.build import check_run
 from cashloom.plans.ledger import LedgerPlan
 from tests.conftest import table_set
 
@@ -49,3 +50,18 @@ def test_first_page_limits_before_the_shuffle(stored):
 def test_date_parsing_reads_only_its_columns(spark):
     text = plan_text(jobs.parse_dates(spark, table_set("sf0.001")))
     assert "ReadSchema: struct<export_id:bigint,line_no:bigint,txn_date:string>" in text
+
+
+def test_dry_run_reads_the_exports_once(spark):
+    plan = LedgerPlan.from_folder(spark, table_set("sf0.001"), materialize=False)
+    lines, read = plan.inputs.export_lines, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    watched = lines.mapInArrow(counted, lines.schema)
+    findings = check_run(LedgerPlan(spark, plan.inputs.replace(export_lines=watched)))
+    assert read.value == lines.count()
+    assert findings.count() == plan.snapshots.count()
