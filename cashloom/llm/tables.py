@@ -27,7 +27,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps read files that outlive any executor instead of repeating the work.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    # Texts take much less room with zstd.
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
