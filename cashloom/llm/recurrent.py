@@ -56,6 +56,26 @@ def word_table(data: np.ndarray, offsets: np.ndarray) -> WordTable:
     return WordTable(hashes, codes[flat].astype(np.int64), firsts, inverse, text_firsts)
 
 
+def joined(tables: list[WordTable]) -> WordTable:
+    """One table of the texts of all ``tables`` in order; cutting a large block by slices takes less memory."""
+    hashes, first, inverse = np.unique(np.concatenate([t.hashes for t in tables]), return_index=True, return_inverse=True)
+    distinct, trigrams, words = (
+        np.concatenate(([0], np.cumsum([len(x) for x in column])))
+        for column in zip(*((t.hashes, t.trigrams, t.words) for t in tables))
+    )
+    sizes = np.concatenate([np.diff(t.firsts) for t in tables])[first]
+    starts = np.concatenate([t.firsts[:-1] + k for t, k in zip(tables, trigrams)])[first]
+    firsts = np.concatenate(([0], np.cumsum(sizes)))
+    flat = np.repeat(starts - firsts[:-1], sizes) + np.arange(firsts[-1])
+    return WordTable(
+        hashes,
+        np.concatenate([t.trigrams for t in tables])[flat],
+        firsts,
+        inverse[np.concatenate([t.words + k for t, k in zip(tables, distinct)])],
+        np.append(np.concatenate([t.text_firsts[:-1] + k for t, k in zip(tables, words)]), words[-1]),
+    )
+
+
 def windows(table: WordTable) -> tuple[np.ndarray, np.ndarray]:
     """Word rows of all overlapping windows, -1 past a text's end, and the text of each window.
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cashloom.llm.recurrent import Network, WordTable, fit, sigmoid, windows, word_table
+from cashloom.llm.recurrent import Network, WordTable, fit, joined, sigmoid, windows, word_table
 from cashloom.llm.tables import record_batch, slices, text_session, utf8
 
 THRESHOLD = 0.3
@@ -18,6 +18,8 @@ THRESHOLD = 0.3
 TOXIC_TEXTS = 1000
 CLEAN_TEXTS = 2000
 LEARNED_BYTES = 8_000
+# Bytes of text that the driver cuts into words at once while it learns.
+LEARNED_SLICE = 1 << 18
 # Words with a vector of their own: those that most tell toxic from clean texts.
 VOCABULARY = 1_000
 UPDATES = 200
@@ -77,7 +79,7 @@ def train(sample: list[tuple[str, int]]) -> ToxicityModel:
         share = float(np.clip(labels.mean() if len(labels) else 0, 1e-3, 1 - 1e-3))
         return ToxicityModel(Network(np.zeros(0, np.uint64)), 0.0, float(np.log(share / (1 - share))))
     data, ends = utf8(pa.array([text for text, _ in sample]))
-    table = word_table(data, ends)
+    table = joined([word_table(data, ends[a : b + 1]) for a, b in slices(ends, LEARNED_SLICE)])
     owner = np.repeat(np.arange(len(labels)), np.diff(table.text_firsts))
     pairs = np.unique(owner * len(table.hashes) + table.words)
     word, toxic = pairs % len(table.hashes), labels[pairs // len(table.hashes)]
@@ -100,7 +102,7 @@ def train(sample: list[tuple[str, int]]) -> ToxicityModel:
     chosen = chosen[(labels[text[chosen]] == 0) | (place[place < TEXT_WINDOWS] == 0)]
     fit(network, table, steps[chosen], labels[text[chosen]], UPDATES)
     model = ToxicityModel(network)
-    highest = [model.highest(word_table(data, ends[a : b + 1])) for a, b in slices(ends)]
+    highest = [model.highest(word_table(data, ends[a : b + 1])) for a, b in slices(ends, LEARNED_SLICE)]
     model.slope, model.offset = _line(np.concatenate(highest).astype(float), labels)
     return model
 
