@@ -17,6 +17,7 @@ from cashloom.functions.dates import parse_txn_date
 from cashloom.functions.money import parse_amount
 from cashloom.operators import classify as cls
 from cashloom.operators import explore, history, insights, quality, reports
+from cashloom.operators.account_renames import account_renames as _account_renames
 from cashloom.operators.csv_ingest import csv_ingest as _csv_ingest, rejected_files
 from cashloom.operators.dedup import dedup_losses as _dedup_losses
 from cashloom.operators.dedup import merge_exports as _merge_exports
@@ -24,6 +25,8 @@ from cashloom.operators.ingest import export_validation as _export_validation
 from cashloom.operators.ingest import TYPED_COLUMNS, ingest_exports as _ingest, write_ingested
 from cashloom.operators.rule_effects import lines_without_rule, rule_effects as _rule_effects
 from cashloom.operators.snapshots import latest_and_previous, latest_snapshot as _latest, ordered_files
+from cashloom.operators.suggestions import override_suggestions as _override_suggestions
+from cashloom.operators.transfer_matches import transfer_matches as _transfer_matches
 from cashloom.plans import build
 from cashloom.plans.ledger import LedgerPlan, plan_for
 from cashloom.session import new_work_dir, skew_safe
@@ -255,6 +258,23 @@ def rule_effects(spark: SparkSession, folder: str) -> DataFrame:
     return _rule_effects(without_rule, plan.ledger, rules)
 
 
+def account_renames(spark: SparkSession, folder: str) -> DataFrame:
+    """What each missing tracked account was renamed to, and what the reports lack without it."""
+    plan = _plan(spark, folder)
+    return _account_renames(build.missing_accounts(plan), plan.deduped, plan.corrected, plan.ledger, plan.profiles)
+
+
+def override_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Override rules that would file a household's merchants as most households do."""
+    return _override_suggestions(_plan(spark, folder).ledger)
+
+
+def transfer_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Outgoing money with its arrival in another account; a matched expense is likely a transfer."""
+    plan = _plan(spark, folder)
+    return _transfer_matches(plan.ledger, plan.deduped)
+
+
 # Build, dry run and stored reports
 
 
