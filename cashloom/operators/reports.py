@@ -174,10 +174,7 @@ def expense_list(ledger: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     )
     numbered = block_row_number(rows, keys, [("_refund", True)], line="line_no", name="position")
     return numbered.select(
-        *keys,
-        "position",
-        "export_id",
-        "line_no",
+        *dict.fromkeys([*keys, "position", "export_id", "line_no"]),
         txn_date().alias("txn_date"),
         "merchant",
         "category",
@@ -192,10 +189,7 @@ def income_list(ledger: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     rows = ledger.where(F.col("flow") == "income")
     numbered = block_row_number(rows, keys, [], line="line_no", name="position")
     return numbered.select(
-        *keys,
-        "position",
-        "export_id",
-        "line_no",
+        *dict.fromkeys([*keys, "position", "export_id", "line_no"]),
         txn_date().alias("txn_date"),
         "income_source",
         "amount",

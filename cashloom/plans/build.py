@@ -31,16 +31,16 @@ from cashloom.sources.report_store import RESULTS, read_result, write_results
 
 
 def report_tables(plan: LedgerPlan) -> dict[str, DataFrame]:
-    """The seven result sets, keyed by their report names."""
-    cube, ledger = plan.cube, plan.ledger
+    """The seven result sets of each of the plan's ledgers, keyed by their report names."""
+    cube, ledger, keys = plan.cube, plan.ledger, plan.keys
     return {
-        "monthly": monthly_summary(cube),
-        "categories": category_totals(cube),
-        "catByMonth": category_by_month(cube),
-        "incomeCategories": income_by_source(cube),
-        "incByMonth": income_by_month(cube),
-        "transactions": expense_list(ledger),
-        "incomeTransactions": income_list(ledger),
+        "monthly": monthly_summary(cube, keys),
+        "categories": category_totals(cube, keys),
+        "catByMonth": category_by_month(cube, keys),
+        "incomeCategories": income_by_source(cube, keys),
+        "incByMonth": income_by_month(cube, keys),
+        "transactions": expense_list(ledger, keys),
+        "incomeTransactions": income_list(ledger, keys),
     }
 
 
