@@ -15,6 +15,7 @@ import numpy as np
 from cashloom.llm.hashing import BLANKS, range_hashes, runs
 
 KEPT_WORDS = 1_000_000
+KEPT_BYTES = 64 << 20
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 # Kinds of bytes.  HARD words hold an apostrophe, a special token's bracket or a character
@@ -70,6 +71,23 @@ def pre_tokens(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return lower, starts, ends, kind[starts] == HARD
 
 
+def unequal_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, other: np.ndarray, at_once: int = 1 << 16) -> np.ndarray:
+    """Numbers of the byte ranges that differ from the range numbered ``other``; ``at_once`` ranges are compared together."""
+    found = [np.zeros(0, np.int64)]
+    for begin in range(0, len(starts), at_once):
+        part = np.arange(begin, min(begin + at_once, len(starts)))
+        model, lengths = other[part], ends[part] - starts[part]
+        uneven = lengths != ends[model] - starts[model]
+        found.append(part[uneven])
+        keep = ~uneven & (model != part)
+        part, model, lengths = part[keep], model[keep], lengths[keep]
+        before = np.cumsum(lengths) - lengths
+        at = np.repeat(starts[part] - before, lengths) + np.arange(lengths.sum())
+        differs = np.flatnonzero(data[at] != data[at + np.repeat(starts[model] - starts[part], lengths)])
+        found.append(part[np.unique(np.searchsorted(before, differs, "right") - 1)])
+    return np.concatenate(found)
+
+
 class WordTokenizer:
     """Token ids as the tokenizers library gives them, without added special tokens.
 
@@ -87,7 +105,8 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.rows: dict[int, int] = {}
+        self.rows: dict[bytes, int] = {}
+        self.kept = 0
         self.ids = np.zeros(1 << 16, np.uint16)
         self.first = np.zeros(1 << 16, np.int64)
         self.size = np.zeros(1 << 16, np.int32)
@@ -95,7 +114,7 @@ class WordTokenizer:
 
     def lookup(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For texts that lie end to end in ``data``: the known row of each piece, and each text's first piece."""
-        if len(self.rows) > KEPT_WORDS:
+        if len(self.rows) > KEPT_WORDS or self.kept > KEPT_BYTES:
             self._forget()
         begin, end = int(offsets[0]), int(offsets[-1])
         # A blank after each text keeps words from running into the next text.
@@ -105,20 +124,30 @@ class WordTokenizer:
         spaced[np.arange(end - begin) + shift] = data[begin:end]
         lower, starts, ends, hard = pre_tokens(spaced)
         hashes = range_hashes(lower, starts, ends) ^ hard.astype(np.uint64)
-        distinct, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-        rows = np.array([self.rows.get(h, -1) for h in distinct.tolist()], np.int64)
-        for k in np.flatnonzero(rows < 0).tolist():
-            at = first[k]
-            rows[k] = self._learn(int(distinct[k]), lower[starts[at] : ends[at]].tobytes(), bool(hard[at]))
+        _, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        rows = self._rows(lower, starts, ends, hard, first)[inverse]
+        # Hashes only gather equal pieces; one that meets another's hash is looked up by itself.
+        clashing = unequal_ranges(lower, starts, ends, first[inverse])
+        rows[clashing] = self._rows(lower, starts, ends, hard, clashing)
         text_starts = offsets[:-1] - begin + np.arange(len(lengths))
-        return rows[inverse], np.append(np.searchsorted(starts, text_starts), len(starts))
-
-    def _learn(self, key: int, piece: bytes, hard: bool) -> int:
+        return rows, np.append(np.searchsorted(starts, text_starts), len(starts))
+
+    def _rows(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hard: np.ndarray, which: np.ndarray) -> np.ndarray:
+        """The known row of each piece numbered in ``which``; new pieces are learned."""
+        text, rows = data.tobytes(), []
+        for start, end, whole in zip(starts[which].tolist(), ends[which].tolist(), hard[which].tolist()):
+            piece = text[start:end]
+            row = self.rows.get(piece)
+            rows.append(self._learn(piece, whole) if row is None else row)
+        return np.array(rows, np.int64)
+
+    def _learn(self, piece: bytes, hard: bool) -> int:
         if hard:
             ids = self.library.encode(piece.decode(), add_special_tokens=False).ids
         else:
             ids = [t.id for t in self.merge("".join([self.characters[b] for b in piece]))]
-        row = self.rows[key] = len(self.rows)
+        row = self.rows[piece] = len(self.rows)
+        self.kept += len(piece)
         if row == len(self.first):
             self.first, self.size = np.resize(self.first, 2 * row), np.resize(self.size, 2 * row)
         while self.used + len(ids) > len(self.ids):

@@ -90,6 +90,27 @@ def test_tokens_equal_the_library(spark):
     assert [s for s, _ in starts] == np.cumsum([0, *(n for _, n in starts[:-1])]).tolist()
 
 
+def test_words_with_equal_hashes_keep_their_own_tokens():
+    import numpy as np
+    from tokenizers import Tokenizer
+
+    from cashloom.llm.hashing import range_hashes
+    from cashloom.llm.tokens import WordTokenizer, tokenizer_path
+
+    # Letters by the parity of the bits of their position: swapping both letters keeps the hash.
+    parity = [bin(k).count("1") % 2 for k in range(2048)]
+    one, two = ("".join(pair[b] for b in parity) for pair in ("ab", "ba"))
+    data = np.frombuffer((one + two).encode(), np.uint8)
+    assert len(set(range_hashes(data, np.array([0, 2048]), np.array([2048, 4096])).tolist())) == 1
+    library, ours = Tokenizer.from_file(tokenizer_path()), WordTokenizer(tokenizer_path())
+    for texts in ([f"x {one} {two} {two}"], [two, one, "", two]):
+        blob = [t.encode() for t in texts]
+        offsets = np.concatenate(([0], np.cumsum([len(b) for b in blob])))
+        ids, at = ours.encode(np.frombuffer(b"".join(blob), np.uint8), offsets)
+        for text, start, end in zip(texts, at, at[1:]):
+            assert ids[start:end].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_numbers_of_every_width_round_trip():
     numbers = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], np.uint32)
     assert token_files.unpack_numbers(*token_files.pack_numbers(numbers), len(numbers)).tolist() == numbers.tolist()
