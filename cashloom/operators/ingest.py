@@ -126,33 +126,49 @@ def write_ingested(typed_with_raw: DataFrame, typed_path: str, quarantine_path:
         laid_out.unpersist()
 
 
+def _line_problems() -> dict[str, tuple[str, Column]]:
+    """For each count of ``export_validation``: the column it is about and whether a line's raw text has the problem."""
+    date, amount = clean_text("txn_date"), clean_text("amount")
+    return {
+        "bad_dates": ("txn_date", date.isNotNull() & parse_txn_date("txn_date").isNull()),
+        "missing_dates": ("txn_date", date.isNull()),
+        "bad_amounts": ("amount", amount.isNotNull() & parse_amount("amount").isNull()),
+        "missing_amounts": ("amount", amount.isNull()),
+        "missing_merchant": ("merchant", clean_text("merchant").isNull()),
+        "missing_account": ("account", clean_text("account").isNull()),
+    }
+
+
 def export_validation(lines: DataFrame, export_files: DataFrame, landing_root: str = LANDING_ROOT) -> DataFrame:
-    """One row per landed file: typing problems, repeats, header and snapshot eligibility."""
-    distinct_lines = with_file(lines.distinct(), export_files)
-    date_text = clean_text(bound("txn_date"))
-    amount_text = clean_text(bound("amount"))
-    txn_ts = parse_txn_date(bound("txn_date"))
-    amount = parse_amount(bound("amount"))
-    per_file = distinct_lines.groupBy("export_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(date_text.isNotNull() & txn_ts.isNull()).alias("bad_dates"),
-        F.count_if(date_text.isNull()).alias("missing_dates"),
-        F.count_if(amount_text.isNotNull() & amount.isNull()).alias("bad_amounts"),
-        F.count_if(amount_text.isNull()).alias("missing_amounts"),
-        F.count_if(clean_text(bound("merchant")).isNull()).alias("missing_merchant"),
-        F.count_if(clean_text(bound("account")).isNull()).alias("missing_account"),
+    """One row per landed file: typing problems, repeats, header and snapshot eligibility.
+
+    Lines are reduced to their problems and a hash of their text before any
+    shuffle, and meet their file's header only as counts.
+    """
+    problems = _line_problems()
+    # Hashes skip nulls, so each column's text is marked as present or not.
+    text = F.xxhash64(*(x for c in RAW_COLUMNS for x in (F.col(c).isNull(), F.col(c))))
+    found = lines.select("export_id", "line_no", text.alias("text"), *(p.alias(name) for name, (_, p) in problems.items()))
+    once = found.groupBy("export_id", "line_no", "text").agg(
+        F.count(F.lit(1)).alias("copies"), *(F.max(name).alias(name) for name in problems)
+    )
+    per_file = once.groupBy("export_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("copies").alias("raw_rows"), *(F.count_if(name).alias(name) for name in problems)
     )
-    raw_rows = lines.groupBy("export_id").agg(F.count(F.lit(1)).alias("raw_rows"))
-    counts = ["lines", "bad_dates", "missing_dates", "bad_amounts", "missing_amounts", "missing_merchant", "missing_account"]
-    out = export_files.join(per_file, "export_id", "left").join(raw_rows, "export_id", "left")
-    return out.select(
+
+    def count(name: str) -> Column:
+        """Lines with the problem; a column that the header lacks is missing on every line."""
+        unbound = F.col("lines") if name.startswith("missing") else F.lit(0)
+        bound_here = F.array_contains("header", BINDINGS[problems[name][0]][1])
+        return F.coalesce(F.when(bound_here, F.col(name)).otherwise(unbound), F.lit(0)).cast("bigint")
+
+    return export_files.join(per_file, "export_id", "left").select(
         "export_id",
         "household_id",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
-        (F.coalesce(F.col("raw_rows"), F.lit(0)) - F.coalesce(F.col("lines"), F.lit(0))).cast("bigint").alias(
-            "repeated_lines"
-        ),
+        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+        *(count(name).alias(name) for name in problems),
+        F.coalesce(F.col("raw_rows") - F.col("lines"), F.lit(0)).cast("bigint").alias("repeated_lines"),
         F.coalesce(F.array_contains("header", "Original Statement"), F.lit(False)).alias("has_statement"),
         qualifies(landing_root).alias("qualifies"),
-        (F.coalesce(F.col("bad_dates"), F.lit(0)) == 0).alias("strict_ok"),
+        (count("bad_dates") == 0).alias("strict_ok"),
     )
