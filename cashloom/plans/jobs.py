@@ -22,7 +22,7 @@ from cashloom.operators.csv_ingest import csv_ingest as _csv_ingest, rejected_fi
 from cashloom.operators.dedup import dedup_losses as _dedup_losses
 from cashloom.operators.dedup import merge_exports as _merge_exports
 from cashloom.operators.ingest import export_validation as _export_validation
-from cashloom.operators.ingest import TYPED_COLUMNS, ingest_exports as _ingest, write_ingested
+from cashloom.operators.ingest import TYPED_COLUMNS, ingest_exports as _ingest, type_lines, write_ingested
 from cashloom.operators.rule_effects import lines_without_rule, rule_effects as _rule_effects
 from cashloom.operators.snapshots import latest_and_previous, latest_snapshot as _latest, ordered_files
 from cashloom.operators.suggestions import override_suggestions as _override_suggestions
@@ -121,12 +121,16 @@ def dedup_losses(spark: SparkSession, folder: str) -> DataFrame:
     return _dedup_losses(_plan(spark, folder).snapshot_lines.distinct())
 
 
+def merged_history(inputs: LedgerInputs) -> DataFrame:
+    """One history per household from all its qualifying files."""
+    files = ordered_files(inputs.export_files)
+    # Repeats of a line are equal rows, of which the merge keeps one.
+    return _merge_exports(type_lines(inputs.export_lines, files), files)
+
+
 def merge_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Merged history of all qualifying files per household, written as a table and read back."""
-    i = _inputs(spark, folder)
-    files = ordered_files(i.export_files)
-    lines = i.export_lines.join(files.select("export_id"), "export_id", "left_semi")
-    merged = _merge_exports(_ingest(lines, i.export_files), files)
+    merged = merged_history(_inputs(spark, folder))
     path = os.path.join(new_work_dir(spark, "merged"), "history")
     merged.write.mode("overwrite").parquet(path)
     return spark.read.schema(merged.schema).parquet(path)
@@ -500,8 +504,6 @@ def late_postings(spark: SparkSession, folder: str) -> DataFrame:
         "export_id",
         "left_semi",
     )
-    from cashloom.operators.ingest import type_lines
-
     return history.late_postings(plan.deduped, type_lines(prev, plan.inputs.export_files), pairs)
 
 

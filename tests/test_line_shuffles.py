@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from cashloom.operators.ingest import export_validation
+from cashloom.plans.jobs import merged_history
 from tests.builders import NO_STATEMENT_HEADER, export_file, inputs, line
 
 # Invented exports; one line is landed twice, and two cells cannot be typed.
@@ -37,3 +38,10 @@ def test_validation_groups_lines_without_their_text(spark):
         2: (1, 0, 1, 0, 0, 0, 0, 0, True),
         3: (0, 0, 0, 0, 0, 0, 0, 0, True),
     }
+
+
+def test_merging_shuffles_no_unused_columns(spark):
+    t = inputs(spark, files=FILES, lines=LINES)
+    merged = merged_history(t)
+    assert not re.search(r"keys=\[[^\]]*notes", physical(merged))
+    assert sorted((r.export_id, r.line_no) for r in merged.collect()) == [(1, 1), (1, 2), (1, 3), (2, 1)]
