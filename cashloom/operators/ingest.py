@@ -108,22 +108,30 @@ def quarantine(typed_with_raw: DataFrame) -> DataFrame:
     return typed_with_raw.where(~F.col("valid")).select(*typed_with_raw.columns[:3], *raw)
 
 
-def write_ingested(typed_with_raw: DataFrame, typed_path: str, quarantine_path: str) -> None:
+def laid_out(typed_with_raw: DataFrame, drop_copies: bool = False) -> DataFrame:
+    """Typed lines range-partitioned on month, household, file and line, so that each task writes few month folders.
+
+    Only lines that go to the quarantine take their raw text along.  With ``drop_copies`` verbatim
+    repeats of a line, which meet in one partition, are kept once without another shuffle.
+    """
+    raw = [F.when(~F.col("valid"), F.col(f"raw_{c}")).alias(f"raw_{c}") for c in RAW_COLUMNS]
+    typed = [c for c in typed_with_raw.columns if not c.startswith("raw_")]
+    rows = typed_with_raw.select(*typed, *raw).repartitionByRange("month", *typed[:3])
+    return rows.distinct() if drop_copies else rows
+
+
+def write_ingested(typed_with_raw: DataFrame, typed_path: str, quarantine_path: str, drop_copies: bool = False) -> None:
     """Writes the typed table partitioned by month and the quarantine table.
 
-    The typed lines are range-partitioned on month, household, file and line, so
-    each task writes few month folders, and kept (memory, then disk) for the
-    second write instead of being typed twice.
+    The lines are kept (memory, then disk) for the second write instead of being typed twice.
     """
-    laid_out = typed_with_raw.repartitionByRange("month", *typed_with_raw.columns[:3]).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    rows = laid_out(typed_with_raw, drop_copies).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        typed = laid_out.drop(*(f"raw_{c}" for c in RAW_COLUMNS))
+        typed = rows.drop(*(f"raw_{c}" for c in RAW_COLUMNS))
         typed.write.mode("overwrite").partitionBy("month").parquet(typed_path)
-        quarantine(laid_out).write.mode("overwrite").parquet(quarantine_path)
+        quarantine(rows).write.mode("overwrite").parquet(quarantine_path)
     finally:
-        laid_out.unpersist()
+        rows.unpersist()
 
 
 def _line_problems() -> dict[str, tuple[str, Column]]:

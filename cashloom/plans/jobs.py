@@ -89,8 +89,9 @@ def ingest_exports(spark: SparkSession, folder: str) -> DataFrame:
     i = _inputs(spark, folder)
     work = new_work_dir(spark, "ingest")
     typed_path, quarantine_path = os.path.join(work, "typed"), os.path.join(work, "quarantine")
-    write_ingested(_ingest(i.export_lines, i.export_files, keep_raw=True), typed_path, quarantine_path)
-    typed = _ingest(i.export_lines, i.export_files)
+    typed = type_lines(i.export_lines, i.export_files, keep_raw=True)
+    write_ingested(typed, typed_path, quarantine_path, drop_copies=True)
+    typed = typed.select(*TYPED_COLUMNS)
     return spark.read.schema(typed.schema).parquet(typed_path).select(*TYPED_COLUMNS)
 
 

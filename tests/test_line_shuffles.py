@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from cashloom.operators.ingest import export_validation
+from cashloom.operators.ingest import export_validation, laid_out, type_lines, write_ingested
 from cashloom.plans.jobs import merged_history
 from tests.builders import NO_STATEMENT_HEADER, export_file, inputs, line
 
@@ -45,3 +45,14 @@ def test_merging_shuffles_no_unused_columns(spark):
     merged = merged_history(t)
     assert not re.search(r"keys=\[[^\]]*notes", physical(merged))
     assert sorted((r.export_id, r.line_no) for r in merged.collect()) == [(1, 1), (1, 2), (1, 3), (2, 1)]
+
+
+def test_ingest_shuffles_lines_once_and_writes_copies_once(spark, tmp_path):
+    t = inputs(spark, files=FILES, lines=LINES)
+    typed = type_lines(t.export_lines, t.export_files.hint("broadcast"), keep_raw=True)
+    assert re.findall(r"Exchange (\w+)partitioning", physical(laid_out(typed, drop_copies=True))) == ["range"]
+    write_ingested(typed, str(tmp_path / "typed"), str(tmp_path / "quarantine"), drop_copies=True)
+    lines = spark.read.parquet(str(tmp_path / "typed")).select("export_id", "line_no").collect()
+    assert sorted(map(tuple, lines)) == [(1, 1), (1, 2), (1, 3), (2, 1)]
+    bad = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    assert {(r.export_id, r.line_no, r.raw_txn_date) for r in bad} == {(1, 2, "someday"), (1, 3, None), (2, 1, "someday")}
