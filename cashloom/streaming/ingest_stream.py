@@ -37,6 +37,18 @@ def typed_table(spark: SparkSession, typed_dir: str) -> DataFrame:
     return read_or_empty(spark, typed_dir, TYPED_SCHEMA).select(*TYPED_COLUMNS)
 
 
+def typed_lines(batch: DataFrame) -> DataFrame:
+    """The typed lines of a micro-batch, verbatim repeats dropped; only those for the quarantine have their raw text.
+
+    File names and headers, which every landed row repeats, stay out of the shuffle.
+    """
+    lines = batch.where(F.col("line_no").isNotNull()).select(
+        *typed_columns(), *[F.col(c).alias(f"raw_{c}") for c in RAW_COLUMNS]
+    )
+    raw = [F.when(~F.col("valid"), F.col(f"raw_{c}")).alias(f"raw_{c}") for c in RAW_COLUMNS]
+    return lines.select(*TYPED_COLUMNS, *raw).distinct()
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Types one micro-batch into its own folders of the typed, quarantine and seen-exports tables.
 
@@ -45,8 +57,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """
     spark = batch.sparkSession
     typed_dir, quarantine_dir, seen_dir = (os.path.join(out_dir, d) for d in ("typed", "quarantine", "exports"))
-    rows = batch.where(F.col("line_no").isNotNull()).distinct()
-    typed = rows.select(*typed_columns(), *[F.col(c).alias(f"raw_{c}") for c in RAW_COLUMNS])
+    typed = typed_lines(batch)
     seen = read_or_empty(spark, seen_dir, SEEN_SCHEMA).where(F.col("batch") < batch_id).select("export_id")
     typed = typed.join(seen, "export_id", "left_anti").persist()
     typed.select(*TYPED_COLUMNS).write.mode("overwrite").partitionBy("month").parquet(

@@ -6,6 +6,8 @@ import re
 
 from cashloom.operators.ingest import export_validation, laid_out, type_lines, write_ingested
 from cashloom.plans.jobs import merged_history
+from cashloom.streaming.ingest_stream import typed_lines
+from cashloom.streaming.landing import landed_rows
 from tests.builders import NO_STATEMENT_HEADER, export_file, inputs, line
 
 # Invented exports; one line is landed twice, and two cells cannot be typed.
@@ -56,3 +58,11 @@ def test_ingest_shuffles_lines_once_and_writes_copies_once(spark, tmp_path):
     assert sorted(map(tuple, lines)) == [(1, 1), (1, 2), (1, 3), (2, 1)]
     bad = spark.read.parquet(str(tmp_path / "quarantine")).collect()
     assert {(r.export_id, r.line_no, r.raw_txn_date) for r in bad} == {(1, 2, "someday"), (1, 3, None), (2, 1, "someday")}
+
+
+def test_streamed_lines_leave_file_names_and_typed_text_out_of_the_shuffle(spark):
+    t = inputs(spark, files=FILES, lines=LINES)
+    typed = typed_lines(landed_rows(t.export_lines, t.export_files))
+    assert not re.search(r"keys=\[[^\]]*(file_path|header)", physical(typed))
+    dates = {(r.export_id, r.line_no): r.raw_txn_date for r in typed.collect()}
+    assert dates == {(1, 1): None, (1, 2): "someday", (1, 3): None, (2, 1): "someday"}
