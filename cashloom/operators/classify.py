@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashloom.functions.dates import month_key
@@ -56,14 +56,19 @@ def attach_profiles(lines: DataFrame, profiles: DataFrame) -> DataFrame:
     return lines.join(profiles, "household_id", "left")
 
 
-def scope_filter(lines: DataFrame) -> DataFrame:
-    """Lines in a tracked account (exact text) and an included calendar year.
+def in_scope() -> Column:
+    """Whether a line is in a tracked account (exact text) and an included calendar year.
 
     Null time stamps or accounts fail; an empty tracked list keeps nothing.
     """
     in_years = F.coalesce(F.array_contains("include_years", F.year("txn_ts")), F.lit(False))
     in_accounts = in_array(F.col("account"), F.col("tracked_accounts"))
-    return lines.where(F.col("txn_ts").isNotNull() & in_years & in_accounts)
+    return F.col("txn_ts").isNotNull() & in_years & in_accounts
+
+
+def scope_filter(lines: DataFrame) -> DataFrame:
+    """The lines in scope."""
+    return lines.where(in_scope())
 
 
 def category_overrides(scoped: DataFrame) -> DataFrame:
@@ -73,13 +78,18 @@ def category_overrides(scoped: DataFrame) -> DataFrame:
     )
 
 
-def override_hits(scoped: DataFrame) -> DataFrame:
-    """(household_id, rule_id, hits) for every override rule that changed at least one line."""
-    hits = scoped.select(
+def override_hits(scoped: DataFrame, profiles: DataFrame) -> DataFrame:
+    """(household_id, rule_id, hits) for every override rule that changed at least one line.
+
+    What a rule changes depends on merchant and category alone, so lines are counted by them before they meet the rules.
+    """
+    pairs = scoped.groupBy("household_id", "merchant", "category").agg(F.count(F.lit(1)).alias("lines"))
+    hits = attach_profiles(pairs, profiles.select("household_id", "override_rules")).select(
         "household_id",
+        "lines",
         F.explode(override_hit_ids(F.col("override_rules"), F.col("merchant"), F.col("category"))).alias("rule_id"),
     )
-    return hits.groupBy("household_id", "rule_id").agg(F.count(F.lit(1)).alias("hits"))
+    return hits.groupBy("household_id", "rule_id").agg(F.sum("lines").alias("hits"))
 
 
 def with_transfer_flag(overridden: DataFrame) -> DataFrame:
@@ -161,18 +171,40 @@ CORRECTION_PROFILE = [
     "transfer_merchants",
     "statement_keywords",
 ]
+MARKS = ("in_scope", "corrected_category", "is_transfer")
 LABEL_PROFILE = ["household_id", "income_rules", "inflow_transfer"]
 
 
-def correct_lines(deduped: DataFrame, profiles: DataFrame) -> DataFrame:
-    """First pass: in-scope lines with ``original_category``, corrected ``category`` and ``is_transfer``.
+def mark_lines(deduped: DataFrame, profiles: DataFrame, on: str = "household_id") -> DataFrame:
+    """First pass: every line with ``in_scope`` and what the corrections make of it.
 
     One join with the scope, override and transfer parts of the profile; the
-    rule arrays are dropped again so the stored result stays narrow.
+    rule arrays are dropped again so the stored result stays narrow.  ``on``
+    names the key by which the profiles are given: the household, or the file.
     """
-    rows = scope_filter(attach_profiles(deduped, profiles.select(*CORRECTION_PROFILE)))
+    rows = deduped.join(profiles.select(on, *CORRECTION_PROFILE[1:]), on, "left").withColumn("in_scope", in_scope())
     rows = with_transfer_flag(category_overrides(rows))
-    return rows.select(*deduped.columns, "original_category", "is_transfer")
+    return rows.select(
+        *(F.col("original_category").alias(c) if c == "category" else c for c in deduped.columns),
+        "in_scope",
+        F.when(F.col("in_scope"), F.col("category")).alias("corrected_category"),
+        F.when(F.col("in_scope"), F.col("is_transfer")).alias("is_transfer"),
+    )
+
+
+def corrected_lines(marked: DataFrame) -> DataFrame:
+    """The lines in scope with ``original_category``, corrected ``category`` and ``is_transfer``."""
+    columns = [c for c in marked.columns if c not in MARKS]
+    return marked.where("in_scope").select(
+        *(F.col("corrected_category").alias(c) if c == "category" else c for c in columns),
+        F.col("category").alias("original_category"),
+        "is_transfer",
+    )
+
+
+def correct_lines(deduped: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The corrected lines in scope, straight from the de-duplicated ones."""
+    return corrected_lines(mark_lines(deduped, profiles))
 
 
 def label_lines(corrected: DataFrame, profiles: DataFrame, keys: Sequence[str] = LEDGER_KEY) -> DataFrame:
@@ -205,11 +237,6 @@ def classify(deduped: DataFrame, profiles: DataFrame) -> DataFrame:
     return label_lines(correct_lines(deduped, profiles), profiles)
 
 
-def scoped_with_profiles(deduped: DataFrame, profiles: DataFrame) -> DataFrame:
-    """In-scope lines with their profile columns, before any override."""
-    return scope_filter(attach_profiles(deduped, profiles))
-
-
 __all__ = [
     "FLOWS",
     "LEDGER_COLUMNS",
@@ -220,11 +247,13 @@ __all__ = [
     "category_overrides",
     "classify",
     "correct_lines",
+    "corrected_lines",
+    "in_scope",
     "label_lines",
+    "mark_lines",
     "expense_categories",
     "override_hits",
     "scope_filter",
-    "scoped_with_profiles",
     "with_inflow_labels",
     "with_transfer_flag",
 ]

@@ -58,8 +58,7 @@ def history_tables(plan: LedgerPlan) -> dict[str, DataFrame]:
 
 
 def override_counts(plan: LedgerPlan) -> DataFrame:
-    scoped = cls.scoped_with_profiles(plan.deduped, plan.profiles)
-    return quality.override_counts(cls.override_hits(scoped), plan.inputs.override_rules)
+    return quality.override_counts(cls.override_hits(plan.marked.where("in_scope"), plan.profiles), plan.inputs.override_rules)
 
 
 def stage_counts(plan: LedgerPlan) -> DataFrame:

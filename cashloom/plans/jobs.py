@@ -475,7 +475,7 @@ def category_domain(spark: SparkSession, folder: str) -> DataFrame:
 def _history_plan(spark: SparkSession, folder: str) -> tuple[LedgerPlan, DataFrame]:
     """A plan classifying every qualifying file of a household as its own snapshot.
 
-    Only the corrected lines (read three times by the labelling pass) and the flow
+    Only the marked lines (read three times by the labelling pass) and the flow
     cube are stored; the other stages are read once.
     """
     i = _inputs(spark, folder)
@@ -486,7 +486,7 @@ def _history_plan(spark: SparkSession, folder: str) -> tuple[LedgerPlan, DataFra
         work_dir=new_work_dir(spark, "history"),
         snapshots=files.select("household_id", "export_id", "file_path", "modified_ts"),
         keys=("household_id", "export_id"),
-        stored=("corrected", "flow_cube"),
+        stored=("marked", "flow_cube"),
     )
     return plan, files
 

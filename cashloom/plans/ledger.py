@@ -4,8 +4,8 @@
 dedup, scope, overrides, transfers, inflow labels) and stores the intermediate
 results every report reads:
 
-* ``deduped``: the de-duplicated lines of each household's snapshot,
-* ``corrected``: in-scope lines after overrides and transfer detection,
+* ``marked``: the de-duplicated lines of each household's snapshot, each with
+  its scope, corrected category and transfer flag,
 * ``ledger``: the classified ledger, partitioned by month,
 * ``cube``: the (household, month, flow, category, income source) pre-aggregate.
 
@@ -26,7 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashloom.operators.classify import correct_lines, label_lines
+from cashloom.operators.classify import MARKS, corrected_lines, label_lines, mark_lines
 from cashloom.operators.dedup import dedup_first
 from cashloom.operators.ingest import type_lines
 from cashloom.operators.profiles import household_profiles
@@ -47,7 +47,7 @@ class LedgerPlan:
         history: DataFrame | None = None,
         keys: tuple[str, ...] = ("household_id",),
         strict_dates: bool = False,
-        stored: tuple[str, ...] = ("deduped", "corrected", "classified_ledger", "flow_cube", "merchant_cube"),
+        stored: tuple[str, ...] = ("marked", "classified_ledger", "flow_cube", "merchant_cube"),
     ):
         self.keys = keys
         self.stored = stored
@@ -102,21 +102,35 @@ class LedgerPlan:
     @cached_property
     def snapshot_lines(self) -> DataFrame:
         """Typed lines of the snapshot files, verbatim repeats included."""
-        lines = self.inputs.export_lines.join(self.snapshots.select("export_id"), "export_id", "left_semi")
-        return type_lines(lines, self.inputs.export_files, strict_dates=self.strict_dates)
+        chosen = self.snapshots.select("export_id")
+        lines = self.inputs.export_lines.join(chosen, "export_id", "left_semi")
+        files = self.inputs.export_files.join(chosen, "export_id", "left_semi")
+        return type_lines(lines, files.hint("shuffle_hash"), strict_dates=self.strict_dates)
 
     @cached_property
-    def deduped(self) -> DataFrame:
-        """The lines to classify: ``history`` (merged exports) if given, else those of the snapshots."""
+    def marked(self) -> DataFrame:
+        """The lines to classify, each with its scope and corrections.
+
+        Those are the lines of ``history`` (merged exports) if given, else of the snapshots.  Snapshot
+        lines are shuffled once, by file: there they meet the file's header, lose their repeats and meet
+        the profile of the file's household.  Hash joins with these small tables need no sort of the lines.
+        """
         if self._history is not None:
-            return self._history
+            return self.store(mark_lines(self._history, self.profiles), "marked")
         # Notes and tags take no part in the ledger, so they stay out of the shuffle.
-        return self.store(dedup_first(self.snapshot_lines.drop("notes", "tags")), "deduped")
+        lines = dedup_first(self.snapshot_lines.drop("notes", "tags"))
+        profiles = self.snapshots.select("household_id", "export_id").join(self.profiles, "household_id")
+        return self.store(mark_lines(lines, profiles.hint("shuffle_hash"), on="export_id"), "marked")
+
+    @cached_property
+    def deduped(self) -> DataFrame:
+        """The lines to classify as they stand in the exports."""
+        return self.marked.drop(*MARKS)
 
     @cached_property
     def corrected(self) -> DataFrame:
         """In-scope lines with corrected categories and transfer flags."""
-        return self.store(correct_lines(self.deduped, self.profiles), "corrected")
+        return corrected_lines(self.marked)
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -137,7 +151,7 @@ class LedgerPlan:
 
         For plans that store nothing: the exports are then read once.
         """
-        names = ("deduped", "corrected", "ledger", "cube")
+        names = ("marked", "ledger", "cube")
         stages = [getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK) for name in names]
         try:
             yield self

@@ -6,6 +6,7 @@ import re
 
 from cashloom.operators.ingest import export_validation, laid_out, type_lines, write_ingested
 from cashloom.plans.jobs import merged_history
+from cashloom.plans.ledger import LedgerPlan
 from cashloom.streaming.ingest_stream import typed_lines
 from cashloom.streaming.landing import landed_rows
 from tests.builders import NO_STATEMENT_HEADER, export_file, inputs, line
@@ -66,3 +67,18 @@ def test_streamed_lines_leave_file_names_and_typed_text_out_of_the_shuffle(spark
     assert not re.search(r"keys=\[[^\]]*(file_path|header)", physical(typed))
     dates = {(r.export_id, r.line_no): r.raw_txn_date for r in typed.collect()}
     assert dates == {(1, 1): None, (1, 2): "someday", (1, 3): None, (2, 1): "someday"}
+
+
+def test_snapshot_lines_are_shuffled_once_whatever_they_are_joined_with(spark):
+    t = inputs(spark, files=FILES, lines=LINES)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        node, steps = LedgerPlan(spark, t).corrected._jdf.queryExecution().executedPlan().initialPlan(), []
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # The first child of a join is the side of the lines.
+    while not node.children().isEmpty():
+        steps.append(node.nodeName())
+        node = node.children().head()
+    assert steps.count("Exchange") == 1
