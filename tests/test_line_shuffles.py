@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from cashloom.operators.ingest import export_validation, laid_out, type_lines, write_ingested
 from cashloom.plans.jobs import merged_history
 from cashloom.plans.ledger import LedgerPlan
@@ -82,3 +84,15 @@ def test_snapshot_lines_are_shuffled_once_whatever_they_are_joined_with(spark):
         steps.append(node.nodeName())
         node = node.children().head()
     assert steps.count("Exchange") == 1
+
+
+def test_landed_lines_meet_their_long_file_names_after_the_shuffle(spark):
+    t = inputs(spark, files=FILES, lines=LINES)
+    rows = landed_rows(t.export_lines, t.export_files)
+    places = rows.select("export_id", F.spark_partition_id().alias("place")).distinct()
+    assert places.count() == len(FILES)
+    node = rows._jdf.queryExecution().executedPlan().initialPlan()
+    while node.nodeName() != "Exchange":
+        node = node.children().head()
+    assert "merchant" in node.output().toString() and "file_path" not in node.output().toString()
+    assert rows.count() == len(LINES) + len(FILES)
