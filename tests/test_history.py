@@ -130,6 +130,19 @@ def test_double_counts_pair_rows_with_and_without_a_statement(spark):
     assert got == {(12, 1, 1), (12, 2, 2)}
 
 
+def test_double_counts_leave_out_households_with_one_kind_of_export(spark):
+    merged = spark.createDataFrame(
+        [(1, 11, 1, None, "Shop", "Card", Decimal("-5.00")), (1, 12, 1, None, "Shop", "Card", Decimal("-5.00")),
+         (2, 13, 1, None, "Shop", "Card", Decimal("-5.00"))],
+        "household_id long, export_id long, line_no long, txn_ts timestamp_ntz, merchant string, account string, amount decimal(18,2)",
+    )
+    header = ["Date", "Original Statement"]
+    files = spark.createDataFrame([(11, header), (12, ["Date"]), (13, header)], "export_id long, header array<string>")
+    found = history.history_double_counts(merged, files)
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.household_id, r.line_no, r.matches) for r in found.collect()] == [(1, 1, 1)]
+
+
 def test_history_of_one_file_gives_the_reports_of_that_file(spark, tmp_path):
     t = golden_inputs(spark)
     files = ordered_files(t.export_files)
