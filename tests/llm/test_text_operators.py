@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from cashloom.llm import (
     toxicity,
 )
 from cashloom.llm.components import components
+from cashloom.llm.hashing import mix
+from cashloom.llm.tables import stored, text_session
 from cashloom.session import new_work_dir
 
 SCHEMA = "doc_id long, text string, source string, node string"
@@ -313,3 +317,51 @@ def test_empty_tables_give_empty_results(spark):
         neighbours.nearest(vectors, F.lit(True)),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_regions_inside_another_of_the_same_key_are_left_out():
+    keys, low, high = np.random.default_rng(5).integers(0, 9, (3, 400)).astype(np.int64)
+    high += low
+    regions = list(zip(keys.tolist(), low.tolist(), high.tolist()))
+    widest = {
+        (k, a, b) for k, a, b in regions if not any(k == l and c <= a and b <= d and (a, b) != (c, d) for l, c, d in regions)
+    }
+    kept = [regions[i] for i in np.flatnonzero(passages.outermost(keys, low, high))]
+    assert sorted(kept) == sorted(widest)
+    assert not len(passages.outermost(keys[:0], low[:0], high[:0]))
+
+
+def test_a_repeated_phrase_gives_one_region_for_its_minima():
+    own = np.tile(shingle_hashes(" ".join(f"p{i}" for i in range(30))), 40)
+    found = [passages.compact_windows(mix(own + np.uint64(k)), 46) for k in (1, 2)]
+    at, low, high = (np.concatenate(x) for x in zip(*found))
+    function = np.repeat([0, 1], [len(x[0]) for x in found])
+    value = np.where(function == 0, *(mix(own + np.uint64(k))[at].view(np.int64) for k in (1, 2)))
+    every = np.ones(len(at), bool)
+    names = ["value", "function", "at", "low", "high", "unmatched", "wanted"]
+    windows = pa.StructArray.from_arrays([pa.array(x) for x in (value, function, at, low, high, every, every)], names)
+    rows = [pa.array([1]), pa.array([1]), pa.ListArray.from_arrays([0, len(at)], windows)]
+    batch = pa.RecordBatch.from_arrays(rows, ["doc_key", "doc_id", "own"])
+    (regions,) = passages._two_minima(46)(iter([batch]))
+    assert len(at) > 50
+    assert regions.num_rows == 1
+
+
+def test_common_places_are_counted_for_each_pair_of_its_own():
+    parts = [np.array(x, np.uint64) for x in ([1, 2, 2, 3], [], [7, 8], [5])]
+    others = [np.array(x, np.uint64) for x in ([2, 3, 9], [1], [1, 2, 5], [5, 5])]
+    assert passages.common_places(parts, others).tolist() == [3, 0, 0, 1]
+
+
+def test_shuffle_files_go_when_their_step_is_stored(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        return set(re.findall(r"shuffle_(\d+)_", blocks.getAllFiles().mkString(" ")))
+
+    before = shuffles()
+    stored(text_session(spark).range(1000).groupBy(F.col("id") % 7).count(), "counts")
+    ends = time.time() + 20
+    while shuffles() - before and time.time() < ends:
+        time.sleep(0.1)
+    assert not shuffles() - before
