@@ -51,10 +51,23 @@ def _date_with_time(t: Column) -> Column:
     return F.when(t.rlike(_DATETIME_RE), F.try_make_timestamp_ntz(*part))
 
 
+def _iso_date(t: Column, fmt: str) -> Column | None:
+    """The parts of a date written in digits as ``year-month-day``; null for formats with month names."""
+    if "MMM" in fmt:
+        return None
+    sep = "-" if "-" in fmt else "/"
+    part = {name[0]: F.split_part(t, F.lit(sep), F.lit(n)) for n, name in enumerate(fmt.split(sep), 1)}
+    year = part["y"] if "yyyy" in fmt else F.concat(F.lit("20"), part["y"])
+    return t if fmt == "yyyy-M-d" else F.concat_ws("-", year, part["M"], part["d"])
+
+
 def _attempt(t: Column, fmt: str) -> Column:
     if "H" in fmt:
         return _date_with_time(t)
-    return F.when(t.rlike(_SHAPES[fmt]), F.try_to_date(t, fmt).cast("timestamp_ntz"))
+    # Casting digits is several times faster than parsing by pattern, and does not throw on a bad date.
+    iso = _iso_date(t, fmt)
+    date = F.try_to_date(t, fmt) if iso is None else iso.try_cast("date")
+    return F.when(t.rlike(_SHAPES[fmt]), date.cast("timestamp_ntz"))
 
 
 def parse_txn_date(text: Column | str, strict: bool = False) -> Column:
@@ -63,12 +76,17 @@ def parse_txn_date(text: Column | str, strict: bool = False) -> Column:
     With ``strict`` a cell that has text but matches no format fails the job
     (the batch build's strict mode); null tokens stay null.
     """
-    t = strip_space(clean_text(as_col(text)))
-    ts = F.coalesce(*[_attempt(t, fmt) for fmt in DATE_FORMATS])
+    raw = as_col(text)
+    # No other format reads what these two do, so they may go first, on the text as it is: most cells need no cleaning.
+    plain = [_attempt(raw, fmt) for fmt in ("yyyy-M-d", "M/d/yyyy")]
+    # An array of one cell, so that the text is cleaned once and not again for every format.
+    cleaned = F.array(strip_space(clean_text(raw)))
+    others = F.transform(cleaned, lambda t: F.coalesce(*[_attempt(t, fmt) for fmt in DATE_FORMATS]))
+    ts = F.coalesce(*plain, others[0])
     if not strict:
         return ts
-    bad = t.isNotNull() & ts.isNull()
-    return F.when(bad, F.raise_error(F.concat(F.lit("unparseable Date: "), t)).cast("timestamp_ntz")).otherwise(ts)
+    bad = cleaned[0].isNotNull() & ts.isNull()
+    return F.when(bad, F.raise_error(F.concat(F.lit("unparseable Date: "), cleaned[0])).cast("timestamp_ntz")).otherwise(ts)
 
 
 def month_key(ts: Column | str) -> Column:

@@ -21,8 +21,9 @@ def parse_amount(text: Column | str) -> Column:
     anything else that is not a plain number give null, as does a value too
     large for the type.
     """
-    t = strip_space(clean_text(as_col(text)))
-    return F.when(t.rlike(AMOUNT_PATTERN), t.try_cast(MONEY))
+    raw = as_col(text)
+    # Most cells are plain numbers as they stand; only the others are cleaned.
+    return F.coalesce(*[F.when(t.rlike(AMOUNT_PATTERN), t.try_cast(MONEY)) for t in (raw, strip_space(clean_text(raw)))])
 
 
 def money(c: Column | str) -> Column:

@@ -30,6 +30,9 @@ def one(spark, expr, value, schema="v string"):
         ("Sep 16, 2026", dt.datetime(2026, 9, 16)),
         ("September 16, 2026", dt.datetime(2026, 9, 16)),
         ("  2025-12-18  ", dt.datetime(2025, 12, 18)),
+        ("\u00a01/5/2026\n", dt.datetime(2026, 1, 5)),
+        ("2/29/2025", None),
+        ("2025/8/32", None),
         ("2026-02-30", None),
         ("soon", None),
         ("NA", None),
@@ -42,6 +45,12 @@ def test_date_spellings(spark, text, want):
     assert one(spark, parse_txn_date, text) == want
 
 
+def test_date_text_is_cleaned_once_for_all_spellings(spark):
+    parsed = parse_txn_date(F.col("id").cast("string")).alias("parsed")
+    plan = spark.range(1).select(parsed)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace") == 1
+
+
 def test_strict_dates_fail_on_bad_text_only(spark):
     def strict(c):
         return parse_txn_date(c, strict=True)
